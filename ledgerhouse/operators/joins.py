@@ -1,0 +1,25 @@
+"""Joins against sides that are small only in practice, not by construction.
+
+Broadcasting saves a shuffle of the large side, but only a side with a checked
+size may be broadcast. :func:`small_side` counts at most ``max_rows + 1`` rows
+of the candidate side and hints a broadcast only when it fits; otherwise the
+join stays a shuffled join that adaptive execution can still re-plan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup side that are always safe to copy to every executor.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if its size is checked to be small."""
+    return F.broadcast(df) if fits(df, max_rows) else df
