@@ -127,19 +127,25 @@ class Warehouse:
     def vault_table(self, table: str) -> str:
         return f"{self.vault_db}.{table}"
 
+    def _read(self, name: str) -> DataFrame:
+        # Streaming micro-batches write through the query's own session, so the
+        # file listing this session cached for the table may be stale.
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
     def transactions(self) -> DataFrame:
         """Staged transactions (nine fields, src_line, transaction_date, src_file)."""
-        return self.spark.table(self.staging_table("transactions"))
+        return self._read(self.staging_table("transactions"))
 
     def currencies(self) -> DataFrame:
         """Staged rates in table order: date_update, codes, rate (plus file and line)."""
-        return self.spark.table(self.staging_table("currencies"))
+        return self._read(self.staging_table("currencies"))
 
     def rejects(self) -> DataFrame:
-        return self.spark.table(self.staging_table("rejects"))
+        return self._read(self.staging_table("rejects"))
 
     def vault(self, table: str) -> DataFrame:
-        return self.spark.table(self.vault_table(table))
+        return self._read(self.vault_table(table))
 
     # ----------------------------------------------------------------- writes
     def _write(self, rows: DataFrame, table: str, overwrite: bool) -> int:
@@ -209,7 +215,8 @@ class Warehouse:
         return counts
 
     # ------------------------------------------------------------------ vault
-    def _append_vault(self, table: str, rows: DataFrame) -> int:
+    def append_vault(self, table: str, rows: DataFrame) -> int:
+        """Append new rows to a vault table, one file per bucket per load."""
         _, columns, bucket_key = VAULT_TABLES[table]
         if bucket_key:
             # One task per bucket keeps each append to one file per bucket.
@@ -217,15 +224,23 @@ class Warehouse:
         return self._write(rows.select(*columns), self.vault_table(table), overwrite=False)
 
     def load_vault(
-        self, load_dt: dt.datetime | str | None = None, load_src: str = DEFAULT_LOAD_SRC
+        self,
+        load_dt: dt.datetime | str | None = None,
+        load_src: str = DEFAULT_LOAD_SRC,
+        transactions: DataFrame | None = None,
+        currencies: DataFrame | None = None,
     ) -> list[tuple[str, int]]:
-        """Run the five loaders over all staging, in order; rows added per table.
+        """Run the five loaders over staging, in order; rows added per table.
 
+        Staging defaults to this warehouse's staging tables; other staged
+        DataFrames (nine transaction fields, four rate fields) may be given.
         Each loader reads its targets as the previous loaders left them. Any
         failure propagates and stops the load.
         """
-        txns = self.transactions().select(*TRANSACTION_COLUMNS)
-        rates = self.currencies().select("date_update", "currency_code", "currency_code_with", "currency_with_div")
+        txns = (transactions if transactions is not None else self.transactions()).select(*TRANSACTION_COLUMNS)
+        rates = (currencies if currencies is not None else self.currencies()).select(
+            "date_update", "currency_code", "currency_code_with", "currency_with_div"
+        )
         builders = {
             "h_currency": lambda: vault.hub_currency_rows(rates, self.vault("h_currency"), load_dt, load_src),
             "s_currency_history": lambda: vault.sat_currency_rows(
@@ -244,7 +259,7 @@ class Warehouse:
                 txns, self.vault("s_transaction_details"), load_dt, load_src
             ),
         }
-        return [(table, self._append_vault(table, builders[table]())) for table in VAULT_LOAD_ORDER]
+        return [(table, self.append_vault(table, builders[table]())) for table in VAULT_LOAD_ORDER]
 
     # ------------------------------------------------------------------- view
     def publish_metrics_view(self, base_currency: str | None = None) -> str:

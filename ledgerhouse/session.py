@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 # Settings a warehouse session benefits from; applied by :func:`build_session`.
 RECOMMENDED_CONF = {
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
