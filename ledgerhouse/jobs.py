@@ -136,6 +136,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         query = start_landing_ingest(spark, data_dir, wh, checkpoint, file_glob=f"{tables.LANDING}.parquet")
         query.awaitTermination()
+    wh.refresh()
     return _staged_lines(wh.transactions())
 
 
@@ -391,5 +392,6 @@ def streaming_hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
             IMPORT_LOAD_DT,
             file_glob=f"{tables.PAYMENTS}.parquet",
         ).awaitTermination()
+    wh.refresh()
     return wh.vault("h_accounts")
 

@@ -20,6 +20,7 @@ insert-only and skip stored keys, so a repeated load adds nothing new.
 from __future__ import annotations
 
 import datetime as dt
+import urllib.parse
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -128,11 +129,19 @@ class Warehouse:
         return f"{self.vault_db}.{table}"
 
     def _read(self, name: str) -> DataFrame:
-        # Streaming micro-batches write through the query's own session, so the
-        # file listing this session cached for the table may be stale.
-        self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def refresh(self) -> None:
+        """Drop this session's cached file listings of every warehouse table.
+
+        Needed after another session wrote to the tables, as streaming
+        micro-batches do through their query's own session.
+        """
+        for table in ("transactions", "currencies", "rejects"):
+            self.spark.catalog.refreshTable(self.staging_table(table))
+        for table in VAULT_TABLES:
+            self.spark.catalog.refreshTable(self.vault_table(table))
+
     def transactions(self) -> DataFrame:
         """Staged transactions (nine fields, src_line, transaction_date, src_file)."""
         return self._read(self.staging_table("transactions"))
@@ -161,20 +170,44 @@ class Warehouse:
             counted.write.insertInto(table, overwrite=overwrite)
         return int(observation.get["rows"])
 
+    def staged_files(self, table: str) -> set[str | None]:
+        """Files holding rows in a staging table, from partition metadata only."""
+        files = set()
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.staging_table(table)}").collect():
+            for part in row[0].split("/"):
+                key, _, value = part.partition("=")
+                if key == "src_file":
+                    files.add(None if value == "__HIVE_DEFAULT_PARTITION__" else urllib.parse.unquote(value))
+        return files
+
+    def _stage(self, rows: DataFrame, table: str, replace_files: bool) -> int:
+        """Write staging rows; files staged before have their rows replaced.
+
+        Replacing means a dynamic partition overwrite, which renames every
+        written partition folder. It is used only when one of the incoming
+        files (a small list) already has partitions; new files are appended.
+        """
+        if replace_files:
+            incoming = {r.src_file for r in rows.select("src_file").distinct().collect()}
+            replace_files = bool(incoming & self.staged_files(table))
+        return self._write(rows, self.staging_table(table), overwrite=replace_files)
+
     def stage_transactions(self, rows: DataFrame, replace_files: bool = True) -> int:
         """Stage typed transaction rows carrying ``src_file`` and ``src_line``.
 
-        Rows are range-partitioned by day, file and time and sorted inside each
-        task, so each day partition gets few, time-ordered files. With
-        ``replace_files``, a file staged again replaces its earlier rows.
+        Rows are rebalanced by day and file (adaptive execution splits a large
+        partition over several tasks and merges small ones, without a sampling
+        pass) and sorted by time inside each task, so each day partition gets
+        few, time-ordered files. With ``replace_files``, a file staged again
+        replaces its earlier rows.
         """
         staged = (
             rows.withColumn("transaction_date", F.to_date("transaction_dt"))
-            .repartitionByRange("transaction_date", "src_file", "transaction_dt")
+            .hint("rebalance", "transaction_date", "src_file")
             .sortWithinPartitions("transaction_date", "src_file", "transaction_dt")
             .select(*STAGING_TRANSACTIONS_COLUMNS)
         )
-        return self._write(staged, self.staging_table("transactions"), overwrite=replace_files)
+        return self._stage(staged, "transactions", replace_files)
 
     def stage_currencies(self, rows: DataFrame, replace_files: bool = True) -> int:
         """Stage typed rate rows; ``src_file`` / ``src_line`` may be absent."""
@@ -182,17 +215,15 @@ class Warehouse:
             if column not in rows.columns:
                 rows = rows.withColumn(column, F.lit(None).cast(kind))
         staged = (
-            rows.repartitionByRange("date_update", "src_file")
+            rows.hint("rebalance", "date_update", "src_file")
             .sortWithinPartitions("date_update", "src_file", "currency_code", "currency_code_with")
             .select(*STAGING_CURRENCIES_COLUMNS)
         )
-        return self._write(staged, self.staging_table("currencies"), overwrite=replace_files)
+        return self._stage(staged, "currencies", replace_files)
 
     def quarantine(self, rejects: DataFrame, replace_files: bool = True) -> int:
         """Store refused lines next to staging."""
-        return self._write(
-            rejects.select(*REJECTS_COLUMNS), self.staging_table("rejects"), overwrite=replace_files
-        )
+        return self._stage(rejects.select(*REJECTS_COLUMNS), "rejects", replace_files)
 
     def stage_landing(self, lines: DataFrame, replace_files: bool = True) -> dict[str, int]:
         """Judge delivered lines and stage them: rates first, then transactions.

@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Partitioned staging tables have one folder per (day, file). Up to this
+    # many folders are listed by the driver itself; a distributed listing job
+    # only pays off for far larger tables on object storage.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 

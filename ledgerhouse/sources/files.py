@@ -23,7 +23,8 @@ def scan_delivered_files(spark: SparkSession, paths: Sequence[str], name_parts:
 
     ``src_file`` keeps the last ``name_parts`` components of each file path
     (by default the delivery folder and the file name). Lines are split on
-    ``\\n`` only, so a stray carriage return stays part of its line.
+    ``\\n`` only, so a stray carriage return stays part of its line; a UTF-8
+    byte-order mark at the start of a file is not part of its first line.
     A missing path raises instead of being skipped.
     """
     raw = (

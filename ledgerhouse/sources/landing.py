@@ -86,59 +86,69 @@ def _bad_cast(raw: Column, typed: Column) -> Column:
     return raw.isNotNull() & typed.isNull()
 
 
-def transaction_fields(fields: Column) -> tuple[dict[str, Column], Column]:
-    """Typed transaction fields of a split line and the first failed rule."""
-    raw = {name: text_field(fields, i + 1) for i, name in enumerate(TRANSACTION_COLUMNS)}
+FIELD_COLUMNS = [f"f{i}" for i in range(1, 10)]
+
+
+def _transaction_typed(f: list[Column]) -> dict[str, Column]:
+    """Typed transaction fields from the nine raw field columns."""
+    return {
+        "operation_id": F.lower(f[0]),
+        "account_number_from": _integer(f[1]),
+        "account_number_to": _integer(f[2]),
+        "currency_code": f[3],
+        "country": f[4],
+        "status": f[5],
+        "transaction_type": f[6],
+        "amount": _integer(f[7]),
+        "transaction_dt": _timestamp(f[8]),
+    }
+
+
+def _transaction_reason(n: Column, f: list[Column]) -> Column:
+    """First failed rule of a transaction line, from raw fields and typed columns."""
     limits = VARCHAR_LIMITS["transactions"]
-    typed = {
-        "operation_id": F.lower(raw["operation_id"]),
-        "account_number_from": _integer(raw["account_number_from"]),
-        "account_number_to": _integer(raw["account_number_to"]),
-        "currency_code": raw["currency_code"],
-        "country": raw["country"],
-        "status": raw["status"],
-        "transaction_type": raw["transaction_type"],
-        "amount": _integer(raw["amount"]),
-        "transaction_dt": _timestamp(raw["transaction_dt"]),
+    return _first_failure(
+        [
+            ("field_count", n != len(TRANSACTION_COLUMNS)),
+            ("operation_id", f[0].isNotNull() & ~f[0].rlike(UUID_ANY_CASE)),
+            ("account_number_from", _bad_cast(f[1], F.col("account_number_from"))),
+            ("account_number_to", _bad_cast(f[2], F.col("account_number_to"))),
+            ("currency_code", _longer_than(f[3], limits["currency_code"])),
+            ("country", _longer_than(f[4], limits["country"])),
+            ("status", _longer_than(f[5], limits["status"])),
+            ("transaction_type", _longer_than(f[6], limits["transaction_type"])),
+            ("amount", _bad_cast(f[7], F.col("amount"))),
+            ("transaction_dt", _bad_cast(f[8], F.col("transaction_dt"))),
+        ]
+    )
+
+
+def _currency_typed(f: list[Column]) -> dict[str, Column]:
+    """Typed rate fields (file order: code, code_with, day, rate)."""
+    return {
+        "rate_date_update": _date(f[2]),
+        "rate_currency_code": f[0],
+        "rate_currency_code_with": f[1],
+        "currency_with_div": _rate(f[3]),
     }
-    op = raw["operation_id"]
-    checks = [
-        ("field_count", F.size(fields) != len(TRANSACTION_COLUMNS)),
-        ("operation_id", op.isNotNull() & ~op.rlike(UUID_ANY_CASE)),
-        ("account_number_from", _bad_cast(raw["account_number_from"], typed["account_number_from"])),
-        ("account_number_to", _bad_cast(raw["account_number_to"], typed["account_number_to"])),
-        ("currency_code", _longer_than(raw["currency_code"], limits["currency_code"])),
-        ("country", _longer_than(raw["country"], limits["country"])),
-        ("status", _longer_than(raw["status"], limits["status"])),
-        ("transaction_type", _longer_than(raw["transaction_type"], limits["transaction_type"])),
-        ("amount", _bad_cast(raw["amount"], typed["amount"])),
-        ("transaction_dt", _bad_cast(raw["transaction_dt"], typed["transaction_dt"])),
-    ]
-    return typed, _first_failure(checks)
-
-
-def currency_fields(fields: Column) -> tuple[dict[str, Column], Column]:
-    """Typed rate fields of a split line (file order) and the first failed rule.
+
+
+def _currency_reason(n: Column, f: list[Column]) -> Column:
+    """First failed rule of a rate line.
 
     Codes may be empty (NULL); a quote needs a real day and a rate that fits
     DECIMAL(10,6), rounded half up beyond the sixth decimal.
     """
-    raw = {name: text_field(fields, i + 1) for i, name in enumerate(CURRENCY_FILE_COLUMNS)}
     limits = VARCHAR_LIMITS["currencies"]
-    typed = {
-        "date_update": _date(raw["date_update"]),
-        "currency_code": raw["currency_code"],
-        "currency_code_with": raw["currency_code_with"],
-        "currency_with_div": _rate(raw["currency_with_div"]),
-    }
-    checks = [
-        ("field_count", F.size(fields) != len(CURRENCY_FILE_COLUMNS)),
-        ("currency_code", _longer_than(raw["currency_code"], limits["currency_code"])),
-        ("currency_code_with", _longer_than(raw["currency_code_with"], limits["currency_code_with"])),
-        ("date_update", typed["date_update"].isNull()),
-        ("currency_with_div", typed["currency_with_div"].isNull()),
-    ]
-    return typed, _first_failure(checks)
+    return _first_failure(
+        [
+            ("field_count", n != len(CURRENCY_FILE_COLUMNS)),
+            ("currency_code", _longer_than(f[0], limits["currency_code"])),
+            ("currency_code_with", _longer_than(f[1], limits["currency_code_with"])),
+            ("date_update", F.col("rate_date_update").isNull()),
+            ("currency_with_div", F.col("currency_with_div").isNull()),
+        ]
+    )
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -146,39 +156,59 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     Columns: src_file, line_no, line, kind, outcome, reason, the nine typed
     transaction fields and the four typed rate fields (``rate_`` prefixed for
-    the codes and the date, so both kinds fit one row shape).
+    the codes and the day, so both kinds fit one row shape). Each step is its
+    own projection over named columns, so a line is split once and every
+    field is typed once.
     """
-    text = line_text(F.col("line"))
-    fields = split_fields(text)
-    tx, tx_reason = transaction_fields(fields)
-    cx, cx_reason = currency_fields(fields)
+    text = F.col("text")
+    split = distinct_lines(lines).select(
+        "src_file",
+        "line_no",
+        "line",
+        file_kind(F.col("src_file")).alias("kind"),
+        line_text(F.col("line")).alias("text"),
+    ).withColumn("parts", split_fields(text))
+    raw = split.select(
+        "src_file",
+        "line_no",
+        "line",
+        "kind",
+        "text",
+        F.size("parts").alias("n"),
+        *[text_field(F.col("parts"), i + 1).alias(name) for i, name in enumerate(FIELD_COLUMNS)],
+    )
+    f = [F.col(name) for name in FIELD_COLUMNS]
     kind = F.col("kind")
+    is_tx, is_cx = kind == "transactions", kind == "currencies"
+    typed = raw.select(
+        "*",
+        *[F.when(is_tx, c).alias(name) for name, c in _transaction_typed(f).items()],
+        *[F.when(is_cx, c).alias(name) for name, c in _currency_typed(f).items()],
+    )
     reason = (
-        F.when(F.col("text") == "", F.lit(None).cast("string"))
-        .when(kind == "transactions", tx_reason)
-        .when(kind == "currencies", cx_reason)
+        F.when(text == "", F.lit(None).cast("string"))
+        .when(is_tx, _transaction_reason(F.col("n"), f))
+        .when(is_cx, _currency_reason(F.col("n"), f))
         .otherwise(F.lit("unknown_file"))
     )
-    staged = distinct_lines(lines).select(
-        "src_file", "line_no", "line", text.alias("text"), file_kind(F.col("src_file")).alias("kind")
+    judged = typed.withColumn("reason", reason).withColumn(
+        "outcome",
+        F.when(text == "", F.lit(IGNORED))
+        .when(F.col("reason").isNull(), F.lit(ACCEPTED))
+        .otherwise(F.lit(REJECTED)),
     )
-    is_tx = kind == "transactions"
-    is_cx = kind == "currencies"
-    return staged.select(
+    return judged.select(
         "src_file",
         "line_no",
         "line",
         "kind",
-        F.when(F.col("text") == "", F.lit(IGNORED))
-        .when(reason.isNull(), F.lit(ACCEPTED))
-        .otherwise(F.lit(REJECTED))
-        .alias("outcome"),
-        reason.alias("reason"),
-        *[F.when(is_tx, c).alias(n) for n, c in tx.items()],
-        F.when(is_cx, cx["date_update"]).alias("rate_date_update"),
-        F.when(is_cx, cx["currency_code"]).alias("rate_currency_code"),
-        F.when(is_cx, cx["currency_code_with"]).alias("rate_currency_code_with"),
-        F.when(is_cx, cx["currency_with_div"]).alias("currency_with_div"),
+        "outcome",
+        "reason",
+        *TRANSACTION_COLUMNS,
+        "rate_date_update",
+        "rate_currency_code",
+        "rate_currency_code_with",
+        "currency_with_div",
     )
 
 

@@ -36,6 +36,7 @@ def start_account_hub(
         reader = reader.option("pathGlobFilter", file_glob)
 
     def load(batch, _batch_id):
+        warehouse.refresh()
         rows = hub_account_rows(batch, warehouse.vault("h_accounts"), load_dt, load_src)
         warehouse.append_vault("h_accounts", rows)
 

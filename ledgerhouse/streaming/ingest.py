@@ -29,6 +29,7 @@ def _unseen(rows: DataFrame, stored: DataFrame, line_column: str, files: DataFra
 
 def stage_increment(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     """Stage the lines of one increment that staging does not hold yet."""
+    warehouse.refresh()
     judged = landing.judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         files = small_side(judged.select("src_file").distinct())
