@@ -153,6 +153,11 @@ def duplicate_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_staging_rows(tables.payments(spark, data_dir))
 
 
+def status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operation statuses delivered with more than one payload."""
+    return quality.status_corrections(tables.payments(spark, data_dir))
+
+
 def rate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rate_key_conflicts(tables.rates(spark, data_dir))
 

@@ -68,6 +68,30 @@ def duplicate_staging_rows(transactions: DataFrame) -> DataFrame:
     )
 
 
+def status_corrections(transactions: DataFrame) -> DataFrame:
+    """Operation statuses delivered with more than one payload.
+
+    A correction (same operation and status, another amount, type, country or
+    time) is stored under the same satellite key as the original when both
+    arrive in one load, ignored when it arrives later, and summed twice by the
+    mart. Counted payments only (known sender other than the system account),
+    as the satellite keeps them. One row per (operation_id, status):
+    ``payloads`` = distinct payloads, ``staged_rows`` = rows, and the smallest
+    and largest amount. Every figure is an aggregate, so a huge group (such
+    as all rows without an operation id) never has to fit in one task.
+    """
+    sender = F.col("account_number_from")
+    counted = transactions.where(sender.isNotNull() & (sender != -1))
+    payload = F.struct("transaction_type", "amount", "country", "transaction_dt")
+    grouped = counted.groupBy("operation_id", "status").agg(
+        F.count_distinct(payload).alias("payloads"),
+        F.count(F.lit(1)).alias("staged_rows"),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
+    )
+    return grouped.where(F.col("payloads") > 1)
+
+
 def rate_key_conflicts(currencies: DataFrame) -> DataFrame:
     """(day, code, code_with) keys quoted on more than one rate row."""
     return (

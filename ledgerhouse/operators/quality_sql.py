@@ -86,3 +86,13 @@ WHERE CAST(account_number_from AS VARCHAR) IN (SELECT account_id FROM hub WHERE
 GROUP BY currency_code
 """
 
+
+STATUS_CORRECTIONS_SQL = """
+SELECT operation_id, status,
+       count(DISTINCT (transaction_type, amount, country, transaction_dt)) AS payloads,
+       count(*) AS staged_rows, min(amount) AS min_amount, max(amount) AS max_amount
+FROM payment_txns
+WHERE account_number_from IS NOT NULL AND account_number_from <> -1
+GROUP BY operation_id, status
+HAVING count(DISTINCT (transaction_type, amount, country, transaction_dt)) > 1
+"""

@@ -25,6 +25,7 @@ CASES = {
     "varchar_length_check": (jobs.varchar_length_check, quality_sql.VARCHAR_LENGTH_CHECK_SQL),
     "duplicate_staging_rows": (jobs.duplicate_staging_rows, quality_sql.DUPLICATE_STAGING_ROWS_SQL),
     "rate_key_conflicts": (jobs.rate_key_conflicts, quality_sql.RATE_KEY_CONFLICTS_SQL),
+    "status_corrections": (jobs.status_corrections, quality_sql.STATUS_CORRECTIONS_SQL),
     "rate_coverage_by_day": (jobs.rate_coverage_by_day, quality_sql.RATE_COVERAGE_BY_DAY_SQL),
     "sentinel_operations": (jobs.sentinel_operations, quality_sql.SENTINEL_OPERATIONS_SQL),
     "late_batch_rows": (jobs.late_batch_rows, quality_sql.LATE_BATCH_ROWS_SQL),
