@@ -19,10 +19,12 @@ Semantics kept on purpose:
   again by every load.
 
 Scale notes: candidates are deduplicated before any join (map-side partial
-aggregation collapses repeats and hot accounts), rows with NULL join keys
-bypass the joins instead of landing in one hot partition, the currency hub is
-broadcast only after a size check, and the large targets are bucketed by the
-anti-join key so the stored side is read without a shuffle.
+aggregation collapses repeats), rows without an operation id are split off at
+the scan instead of landing in one hot partition of an anti join, account
+lookups are shuffled joins that adaptive execution can split when one account
+is hot, the currency hub is broadcast only after a size check, and the large
+targets are bucketed by their anti-join key so the stored side is read without
+a shuffle.
 """
 
 from __future__ import annotations
@@ -102,26 +104,15 @@ def hub_account_rows(
     return _stamp(_new_keys(accounts, hub, "h_account_pk"), H_ACCOUNTS_COLUMNS, load_dt, load_src)
 
 
-def _resolve(rows: DataFrame, hub: DataFrame, number: str, hub_key: str, out: str) -> DataFrame:
+def _resolve(rows: DataFrame, hub: DataFrame, number: str, out: str) -> DataFrame:
     """Attach the account hub key of ``number``; NULL when absent or NULL.
 
-    The hub key is a function of the account text, so the lookup joins on the
-    key itself (plus the text, to stay exact): the bucketed hub is then read
-    without a shuffle. Rows with a NULL number skip the join.
+    A shuffled left join on the account text: the hub is small next to
+    staging, and with both sides shuffled adaptive execution splits a hot
+    account (or the NULL key) over several tasks.
     """
-    text = account_text(number)
-    probe = rows.withColumn("_probe", F.when(F.col(number).isNotNull(), hash_key(text)))
-    entries = hub.select(F.col(hub_key).alias("_probe"), F.col("account_id").alias("_account_id"))
-    with_key = (
-        probe.where(F.col("_probe").isNotNull())
-        .join(entries, ["_probe"], "left")
-        .withColumn(
-            out, F.when(F.col("_account_id") == account_text(number), F.col("_probe"))
-        )
-        .drop("_account_id")
-    )
-    without = probe.where(F.col("_probe").isNull()).withColumn(out, F.lit(None).cast("bigint"))
-    return with_key.unionByName(without).drop("_probe")
+    entries = hub.select(F.col("account_id").alias("_account"), F.col("h_account_pk").alias(out))
+    return rows.join(entries, account_text(number) == F.col("_account"), "left").drop("_account")
 
 
 def link_transaction_rows(
@@ -141,9 +132,9 @@ def link_transaction_rows(
         "operation_id", "account_number_from", "account_number_to", "currency_code"
     ).distinct()
     unseen = _new_keys(candidates, link, "operation_id", nullable=True)
-    with_from = _resolve(unseen, hub_accounts, "account_number_from", "h_account_pk", "h_account_from_pk")
+    with_from = _resolve(unseen, hub_accounts, "account_number_from", "h_account_from_pk")
     with_from = with_from.where(F.col("h_account_from_pk").isNotNull())
-    with_to = _resolve(with_from, hub_accounts, "account_number_to", "h_account_pk", "h_account_to_pk")
+    with_to = _resolve(with_from, hub_accounts, "account_number_to", "h_account_to_pk")
     currency_keys = small_side(
         hub_currency.where(F.col("currency_code").isNotNull()).select("currency_code", "h_currency_pk")
     )
@@ -161,15 +152,21 @@ def sat_transaction_rows(
     payload of an unseen key is stored.
     """
     sender = F.col("account_number_from")
-    details = (
-        transactions.where(sender.isNotNull() & (sender != SYSTEM_ACCOUNT))
-        .select("operation_id", "status", "transaction_type", "amount", "country", "transaction_dt")
-        .distinct()
-        .withColumn("hk_transaction_hashdiff", hash_key("operation_id", "status"))
+    op = F.col("operation_id")
+    counted = transactions.where(sender.isNotNull() & (sender != SYSTEM_ACCOUNT)).select(
+        "operation_id", "status", "transaction_type", "amount", "country", "transaction_dt"
     )
-    return _stamp(
-        _new_keys(details, sat, "hk_transaction_hashdiff"), S_TRANSACTION_DETAILS_COLUMNS, load_dt, load_src
+    key = hash_key("operation_id", "status")
+    # Rows without an operation id share one key per status, which would make
+    # those keys hot in a shuffled anti join. They are split off at the scan
+    # and checked against the few stored keys of such rows instead.
+    known = counted.where(op.isNotNull()).distinct().withColumn("hk_transaction_hashdiff", key)
+    unknown = counted.where(op.isNull()).distinct().withColumn("hk_transaction_hashdiff", key)
+    stored_unknown = sat.where(op.isNull()).select("hk_transaction_hashdiff").distinct()
+    rows = _new_keys(known, sat, "hk_transaction_hashdiff").unionByName(
+        unknown.join(small_side(stored_unknown), "hk_transaction_hashdiff", "left_anti")
     )
+    return _stamp(rows, S_TRANSACTION_DETAILS_COLUMNS, load_dt, load_src)
 
 
 def sat_currency_rows(
