@@ -8,7 +8,7 @@ join stays a shuffled join that adaptive execution can still re-plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a lookup side that are always safe to copy to every executor.
@@ -23,3 +23,49 @@ def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
 def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if its size is checked to be small."""
     return F.broadcast(df) if fits(df, max_rows) else df
+
+
+# A key holding at least this share of a join side's rows is hot; there are at
+# most 1 / HOT_SHARE hot keys, so their list is small by construction.
+HOT_SHARE = 0.01
+# Number of tasks a hot key's rows are spread over.
+SALTS = 32
+
+
+def hot_keys(df: DataFrame, key: Column | str, share: float = HOT_SHARE) -> list:
+    """Non-NULL values of ``key`` that hold at least ``share`` of the rows.
+
+    One aggregation pass (combined map-side); at most ``1 / share`` values
+    come back to the driver.
+    """
+    column = F.col(key) if isinstance(key, str) else key
+    counts = df.select(column.alias("_key")).where(F.col("_key").isNotNull()).groupBy("_key").count()
+    total = counts.agg(F.sum("count")).scalar()
+    hot = counts.where(F.col("count") >= total * F.lit(share)).select("_key")
+    return [row[0] for row in hot.collect()]
+
+
+def salted_lookup(
+    left: DataFrame,
+    left_key: Column,
+    right: DataFrame,
+    right_key: str,
+    hot: list,
+    salts: int = SALTS,
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key, safe for hot keys.
+
+    ``right`` holds at most one row per key. Rows of ``left`` whose key is hot,
+    or NULL (it matches nothing), get a deterministic salt from their own
+    values, so they spread over ``salts`` tasks; only the right rows of hot
+    keys are replicated once per salt. Other rows keep salt 0.
+    """
+    is_hot = left_key.isin(hot) if hot else F.lit(False)
+    row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
+    salted = left.withColumn("_salt", F.when(is_hot | left_key.isNull(), row_salt).otherwise(F.lit(0)))
+    right_hot = F.col(right_key).isin(hot) if hot else F.lit(False)
+    replicated = right.withColumn(
+        "_salt", F.explode(F.when(right_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    )
+    condition = (left_key == replicated[right_key]) & (salted["_salt"] == replicated["_salt"])
+    return salted.join(replicated, condition, "left").drop("_salt").drop(replicated[right_key])

@@ -21,8 +21,8 @@ Semantics kept on purpose:
 Scale notes: candidates are deduplicated before any join (map-side partial
 aggregation collapses repeats), rows without an operation id are split off at
 the scan instead of landing in one hot partition of an anti join, account
-lookups are shuffled joins that adaptive execution can split when one account
-is hot, the currency hub is broadcast only after a size check, and the large
+lookups are shuffled joins whose hot accounts (and NULL keys) are salted over
+several tasks, the currency hub is broadcast only after a size check, and the large
 targets are bucketed by their anti-join key so the stored side is read without
 a shuffle.
 """
@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import account_text, audit_columns, hash_key
-from ledgerhouse.operators.joins import small_side
+from ledgerhouse.operators.joins import hot_keys, salted_lookup, small_side
 from ledgerhouse.schemas import (
     DEFAULT_LOAD_SRC,
     H_ACCOUNTS_COLUMNS,
@@ -104,15 +104,15 @@ def hub_account_rows(
     return _stamp(_new_keys(accounts, hub, "h_account_pk"), H_ACCOUNTS_COLUMNS, load_dt, load_src)
 
 
-def _resolve(rows: DataFrame, hub: DataFrame, number: str, out: str) -> DataFrame:
+def _resolve(rows: DataFrame, hub: DataFrame, number: str, out: str, hot: list) -> DataFrame:
     """Attach the account hub key of ``number``; NULL when absent or NULL.
 
-    A shuffled left join on the account text: the hub is small next to
-    staging, and with both sides shuffled adaptive execution splits a hot
-    account (or the NULL key) over several tasks.
+    A shuffled left join on the account text. Rows of hot accounts (such as a
+    treasury account sending a large share of all payments) and of NULL
+    numbers are salted over several tasks; see :func:`salted_lookup`.
     """
     entries = hub.select(F.col("account_id").alias("_account"), F.col("h_account_pk").alias(out))
-    return rows.join(entries, account_text(number) == F.col("_account"), "left").drop("_account")
+    return salted_lookup(rows, account_text(number), entries, "_account", hot)
 
 
 def link_transaction_rows(
@@ -132,9 +132,11 @@ def link_transaction_rows(
         "operation_id", "account_number_from", "account_number_to", "currency_code"
     ).distinct()
     unseen = _new_keys(candidates, link, "operation_id", nullable=True)
-    with_from = _resolve(unseen, hub_accounts, "account_number_from", "h_account_from_pk")
+    hot_senders = hot_keys(transactions, account_text("account_number_from"))
+    hot_receivers = hot_keys(transactions, account_text("account_number_to"))
+    with_from = _resolve(unseen, hub_accounts, "account_number_from", "h_account_from_pk", hot_senders)
     with_from = with_from.where(F.col("h_account_from_pk").isNotNull())
-    with_to = _resolve(with_from, hub_accounts, "account_number_to", "h_account_to_pk")
+    with_to = _resolve(with_from, hub_accounts, "account_number_to", "h_account_to_pk", hot_receivers)
     currency_keys = small_side(
         hub_currency.where(F.col("currency_code").isNotNull()).select("currency_code", "h_currency_pk")
     )

@@ -23,6 +23,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster (tens of TB of staging). Adaptive
+# execution coalesces the many initial shuffle partitions down to the advisory
+# size and splits skewed ones; scans read splits of the same size.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "32",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session with the recommended settings (for command-line runs and tests)."""
     builder = SparkSession.builder.master(master).config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -1,0 +1,36 @@
+"""Size-checked and salted joins on small made-up inputs."""
+
+from pyspark.sql import functions as F
+
+from ledgerhouse.operators.joins import fits, hot_keys, salted_lookup, small_side
+
+
+def _skewed(spark):
+    # One account holds half the rows, a quarter have no account, the rest spread out.
+    rows = [(i, "hot" if i % 2 == 0 else (None if i % 4 == 1 else f"a{i % 50}")) for i in range(4000)]
+    return spark.createDataFrame(rows, "id long, account string")
+
+
+def test_hot_keys_are_bounded_and_found(spark):
+    left = _skewed(spark)
+    assert hot_keys(left, "account", share=0.2) == ["hot"]
+    assert len(hot_keys(left, "account", share=0.01)) <= 100
+
+
+def test_salted_lookup_equals_plain_left_join(spark):
+    left = _skewed(spark)
+    right = spark.createDataFrame([("hot", 1), ("a3", 2), ("a7", 3), ("zz", 4)], "account_id string, pk long")
+    hot = hot_keys(left, "account", share=0.2)
+    got = salted_lookup(left, F.col("account"), right, "account_id", hot, salts=8)
+    expected = left.join(right, left.account == right.account_id, "left").drop("account_id")
+    assert sorted(map(tuple, got.select("id", "account", "pk").collect()), key=str) == sorted(
+        map(tuple, expected.select("id", "account", "pk").collect()), key=str
+    )
+    assert got.count() == left.count()
+
+
+def test_small_side_checks_size(spark):
+    small = spark.range(10)
+    assert fits(small, 10) and not fits(small, 9)
+    plan = small_side(small)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in plan.lower()
