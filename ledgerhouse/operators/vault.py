@@ -132,11 +132,14 @@ def link_transaction_rows(
         "operation_id", "account_number_from", "account_number_to", "currency_code"
     ).distinct()
     unseen = _new_keys(candidates, link, "operation_id", nullable=True)
-    hot_senders = hot_keys(transactions, account_text("account_number_from"))
-    hot_receivers = hot_keys(transactions, account_text("account_number_to"))
-    with_from = _resolve(unseen, hub_accounts, "account_number_from", "h_account_from_pk", hot_senders)
+    # Accounts hot in either role, from one pass over both account columns.
+    roles = transactions.select(
+        F.explode(F.array(account_text("account_number_from"), account_text("account_number_to"))).alias("account")
+    )
+    hot = hot_keys(roles, "account")
+    with_from = _resolve(unseen, hub_accounts, "account_number_from", "h_account_from_pk", hot)
     with_from = with_from.where(F.col("h_account_from_pk").isNotNull())
-    with_to = _resolve(with_from, hub_accounts, "account_number_to", "h_account_to_pk", hot_receivers)
+    with_to = _resolve(with_from, hub_accounts, "account_number_to", "h_account_to_pk", hot)
     currency_keys = small_side(
         hub_currency.where(F.col("currency_code").isNotNull()).select("currency_code", "h_currency_pk")
     )
