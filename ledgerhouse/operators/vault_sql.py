@@ -17,35 +17,40 @@ def key_sql(*parts: str) -> str:
     return f"CAST('0x' || substr(md5({encoded}), 1, 15) AS BIGINT)"
 
 
-def vault_ctes(transactions: str = "payment_txns", rates: str = "fx_rates", load_dt: str = LOAD_DT) -> str:
-    """CTEs h_currency, s_currency_history, h_accounts, l_transactions, s_transaction_details."""
+def vault_ctes(
+    transactions: str = "payment_txns", rates: str = "fx_rates", load_dt: str = LOAD_DT, prefix: str = ""
+) -> str:
+    """CTEs h_currency, s_currency_history, h_accounts, l_transactions and
+    s_transaction_details (each name preceded by ``prefix``) for one load of
+    the given staging relations into an empty vault."""
+    p = prefix
     return f"""
-h_currency AS (
+{p}h_currency AS (
   SELECT DISTINCT {key_sql('c')} AS h_currency_pk, c AS currency_code, {load_dt} AS load_dt, 's3' AS load_src
   FROM (SELECT currency_code AS c FROM {rates} UNION ALL SELECT currency_code_with FROM {rates})
-), s_currency_history AS (
+), {p}s_currency_history AS (
   SELECT DISTINCT
     {key_sql('r.currency_code', 'r.currency_code_with', "strftime(r.date_update, '%Y-%m-%d')")} AS hk_currency_hashdiff,
     a.h_currency_pk AS h_currency_pk, b.h_currency_pk AS h_currency_with_pk,
     r.currency_with_div AS currency_code_div, r.date_update, {load_dt} AS load_dt, 's3' AS load_src
   FROM {rates} r
-  LEFT JOIN h_currency a ON a.currency_code = r.currency_code
-  LEFT JOIN h_currency b ON b.currency_code = r.currency_code_with
-), h_accounts AS (
+  LEFT JOIN {p}h_currency a ON a.currency_code = r.currency_code
+  LEFT JOIN {p}h_currency b ON b.currency_code = r.currency_code_with
+), {p}h_accounts AS (
   SELECT DISTINCT {key_sql('a')} AS h_account_pk, a AS account_id, {load_dt} AS load_dt, 's3' AS load_src
   FROM (
     SELECT CAST(account_number_from AS VARCHAR) AS a FROM {transactions}
     WHERE account_number_from IS NOT NULL AND account_number_from <> -1
     UNION ALL SELECT CAST(account_number_to AS VARCHAR) FROM {transactions}
   )
-), l_transactions AS (
+), {p}l_transactions AS (
   SELECT DISTINCT t.operation_id, f.h_account_pk AS h_account_from_pk, o.h_account_pk AS h_account_to_pk,
          c.h_currency_pk, {load_dt} AS load_dt, 's3' AS load_src
   FROM {transactions} t
-  JOIN h_accounts f ON f.account_id = CAST(t.account_number_from AS VARCHAR)
-  LEFT JOIN h_accounts o ON o.account_id = CAST(t.account_number_to AS VARCHAR)
-  LEFT JOIN h_currency c ON c.currency_code = t.currency_code
-), s_transaction_details AS (
+  JOIN {p}h_accounts f ON f.account_id = CAST(t.account_number_from AS VARCHAR)
+  LEFT JOIN {p}h_accounts o ON o.account_id = CAST(t.account_number_to AS VARCHAR)
+  LEFT JOIN {p}h_currency c ON c.currency_code = t.currency_code
+), {p}s_transaction_details AS (
   SELECT DISTINCT {key_sql('operation_id', 'status')} AS hk_transaction_hashdiff, operation_id,
          transaction_type, amount, country, status, transaction_dt, {load_dt} AS load_dt, 's3' AS load_src
   FROM {transactions}

@@ -43,3 +43,22 @@ UNION ALL SELECT 'h_accounts', (SELECT count(*) FROM h_accounts)
 UNION ALL SELECT 'l_transactions', (SELECT count(*) FROM l_transactions)
 UNION ALL SELECT 's_transaction_details', (SELECT count(*) FROM s_transaction_details)
 """
+
+# A vault loaded from payment_txns and fx_rates (first_*), then loaded again
+# over combined staging (all_*): the second load adds only keys the first did
+# not store, and every link row without an operation id again.
+VAULT_INCREMENTAL_LOAD_SQL = "WITH" + _COMBINED + "," + vault_ctes(prefix="first_") + "," + vault_ctes(
+    "all_txns", "all_rates", prefix="all_"
+) + """
+SELECT 'h_currency' AS table_name, count(*) AS rows_added FROM all_h_currency
+WHERE h_currency_pk NOT IN (SELECT h_currency_pk FROM first_h_currency)
+UNION ALL SELECT 's_currency_history', count(*) FROM all_s_currency_history
+WHERE hk_currency_hashdiff NOT IN (SELECT hk_currency_hashdiff FROM first_s_currency_history)
+UNION ALL SELECT 'h_accounts', count(*) FROM all_h_accounts
+WHERE h_account_pk NOT IN (SELECT h_account_pk FROM first_h_accounts)
+UNION ALL SELECT 'l_transactions', count(*) FROM all_l_transactions
+WHERE operation_id IS NULL
+   OR operation_id NOT IN (SELECT operation_id FROM first_l_transactions WHERE operation_id IS NOT NULL)
+UNION ALL SELECT 's_transaction_details', count(*) FROM all_s_transaction_details
+WHERE hk_transaction_hashdiff NOT IN (SELECT hk_transaction_hashdiff FROM first_s_transaction_details)
+"""

@@ -56,6 +56,7 @@ CASES = {
     "global_metrics_view": (jobs.global_metrics_view, warehouse_sql.GLOBAL_METRICS_AFTER_DELIVERY_SQL),
     "mart_daily_refresh": (jobs.mart_daily_refresh, warehouse_sql.GLOBAL_METRICS_AFTER_DELIVERY_SQL),
     "warehouse_load": (jobs.warehouse_load, warehouse_sql.WAREHOUSE_LOAD_SQL),
+    "vault_incremental_load": (jobs.vault_incremental_load, warehouse_sql.VAULT_INCREMENTAL_LOAD_SQL),
 }
 
 # The smallest scale, and the copy with NULLs, repeated rows and repeated keys.
