@@ -156,11 +156,15 @@ def audit_primary_keys(
 
 
 def _orphans(child: DataFrame, column: str, parent: DataFrame, key: str, names: tuple[str, str, str]) -> DataFrame:
-    values = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
+    # Child values are counted per distinct value first, so a value held by
+    # many rows (the system account's key, say) is one row in the anti join.
+    values = (
+        child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).groupBy("_v").count()
+    )
     parents = small_side(parent.select(F.col(key).alias("_v")).where(F.col("_v").isNotNull()).distinct())
     missing = values.join(parents, "_v", "left_anti")
     child_table, child_column, parent_table = names
-    return missing.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+    return missing.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("orphan_rows")).select(
         F.lit(child_table).alias("child_table"),
         F.lit(child_column).alias("child_column"),
         F.lit(parent_table).alias("parent_table"),
