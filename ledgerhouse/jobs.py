@@ -243,7 +243,7 @@ def global_metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored mart, stage delivered files, refresh the touched days."""
     wh = _staged_warehouse(spark, data_dir, "mart_daily_refresh")
-    store = DailyMartStore(spark, f"{wh.root}/mart/daily_currency")
+    store = DailyMartStore(wh)
     store.build(wh.transactions())
     delivered = tables.landing(spark, data_dir)
     wh.stage_landing(delivered)
@@ -253,12 +253,13 @@ def mart_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals maintained from a stream of payment rows, run twice (restart)."""
-    root, _ = run_folder(spark, "streaming_daily_totals")
+    wh = _warehouse(spark, "streaming_daily_totals")
     for _ in range(2):
         start_daily_totals(
-            spark, data_dir, f"{root}/daily_totals", f"{root}/checkpoint", file_glob=f"{tables.PAYMENTS}.parquet"
+            spark, data_dir, wh, f"{wh.root}/checkpoints/totals", file_glob=f"{tables.PAYMENTS}.parquet"
         ).awaitTermination()
-    return spark.read.parquet(f"{root}/daily_totals")
+    wh.refresh()
+    return wh.vault("daily_currency_totals")
 
 
 # ------------------------------------------------------------------------- vault

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.operators import vault
 from ledgerhouse.schemas import (
+    DAILY_AGGREGATES_DDL,
+    DAILY_TOTALS_DDL,
     DEFAULT_LOAD_SRC,
     REJECTS_COLUMNS,
     REJECTS_DDL,
@@ -43,6 +45,8 @@ from ledgerhouse.session import session_conf
 from ledgerhouse.sources import landing as landing_lines
 
 GLOBAL_METRICS_VIEW = "global_metrics"
+DAILY_AGGREGATES = "daily_currency_aggregates"
+DAILY_TOTALS = "daily_currency_totals"
 
 # Definition of the published mart view over the staging tables. It computes
 # what ledgerhouse.operators.mart.global_metrics computes: payments are
@@ -120,6 +124,11 @@ class Warehouse:
         for table, (ddl, _, bucket_key) in VAULT_TABLES.items():
             layout = f" CLUSTERED BY ({bucket_key}) INTO {self.buckets} BUCKETS" if bucket_key else ""
             sql(f"CREATE TABLE IF NOT EXISTS {self.vault_db}.{table} ({ddl}) USING parquet{layout}")
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.vault_db}.{DAILY_AGGREGATES} ({DAILY_AGGREGATES_DDL}) "
+            "USING parquet PARTITIONED BY (date_update)"
+        )
+        sql(f"CREATE TABLE IF NOT EXISTS {self.vault_db}.{DAILY_TOTALS} ({DAILY_TOTALS_DDL}) USING parquet")
         return self
 
     def staging_table(self, table: str) -> str:
@@ -139,7 +148,7 @@ class Warehouse:
         """
         for table in ("transactions", "currencies", "rejects"):
             self.spark.catalog.refreshTable(self.staging_table(table))
-        for table in VAULT_TABLES:
+        for table in [*VAULT_TABLES, DAILY_AGGREGATES, DAILY_TOTALS]:
             self.spark.catalog.refreshTable(self.vault_table(table))
 
     def transactions(self) -> DataFrame:
@@ -157,7 +166,7 @@ class Warehouse:
         return self._read(self.vault_table(table))
 
     # ----------------------------------------------------------------- writes
-    def _write(self, rows: DataFrame, table: str, overwrite: bool) -> int:
+    def write_table(self, rows: DataFrame, table: str, overwrite: bool) -> int:
         """Insert ``rows`` (in table column order); returns the rows written.
 
         With ``overwrite``, only the partitions the rows fall into are replaced.
@@ -190,7 +199,7 @@ class Warehouse:
         if replace_files:
             incoming = {r.src_file for r in rows.select("src_file").distinct().collect()}
             replace_files = bool(incoming & self.staged_files(table))
-        return self._write(rows, self.staging_table(table), overwrite=replace_files)
+        return self.write_table(rows, self.staging_table(table), overwrite=replace_files)
 
     def stage_transactions(self, rows: DataFrame, replace_files: bool = True) -> int:
         """Stage typed transaction rows carrying ``src_file`` and ``src_line``.
@@ -252,7 +261,7 @@ class Warehouse:
         if bucket_key:
             # One task per bucket keeps each append to one file per bucket.
             rows = rows.repartition(self.buckets, bucket_key)
-        return self._write(rows.select(*columns), self.vault_table(table), overwrite=False)
+        return self.write_table(rows.select(*columns), self.vault_table(table), overwrite=False)
 
     def load_vault(
         self,

@@ -129,6 +129,20 @@ VAULT_TABLES: dict[str, tuple[str, list[str], str | None]] = {
     ),
 }
 
+# Mart tables kept next to the vault: unconverted daily aggregates (refreshed
+# by day) and the daily totals a stream maintains.
+DAILY_AGGREGATES_DDL = (
+    "currency_code STRING, amount_sum DECIMAL(38,0), row_count BIGINT, operation_count BIGINT, "
+    "amount_count BIGINT, sender_count BIGINT, date_update DATE"
+)
+DAILY_AGGREGATES_COLUMNS = [
+    "currency_code", "amount_sum", "row_count", "operation_count", "amount_count", "sender_count", "date_update",
+]
+DAILY_TOTALS_DDL = (
+    "date_update DATE, currency_code STRING, amount_sum DECIMAL(38,0), row_count BIGINT, operation_count BIGINT"
+)
+DAILY_TOTALS_COLUMNS = ["date_update", "currency_code", "amount_sum", "row_count", "operation_count"]
+
 # Load order of the vault: each loader may read the tables loaded before it.
 VAULT_LOAD_ORDER = ["h_currency", "s_currency_history", "h_accounts", "l_transactions", "s_transaction_details"]
 

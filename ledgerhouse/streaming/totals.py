@@ -3,9 +3,10 @@
 Counted payment rows are aggregated per day and currency in the stream's state
 store without a watermark: a row counts toward its own day however late it
 arrives. The number of groups is days x currencies, so the state and the
-result table stay small whatever the data volume. Each micro-batch rewrites
-the totals table from the complete aggregate, which makes a retried batch
-harmless; the checkpoint makes restarts resume without double counting.
+result table stay small whatever the data volume. Each micro-batch replaces
+the rows of the warehouse's ``daily_currency_totals`` table with the complete
+aggregate, which makes a retried batch harmless; the checkpoint makes
+restarts resume without double counting.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhouse.operators.mart import counted_payments
-from ledgerhouse.schemas import PAYMENT_SCHEMA
+from ledgerhouse.plans.warehouse import DAILY_TOTALS, Warehouse
+from ledgerhouse.schemas import DAILY_TOTALS_COLUMNS, PAYMENT_SCHEMA
 
 
 def daily_totals(payments: DataFrame) -> DataFrame:
@@ -31,20 +33,15 @@ def daily_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def _store(batch: DataFrame, path: str) -> None:
-    batch.select(
-        "date_update",
-        "currency_code",
-        F.col("amount_sum").cast("decimal(38,0)").alias("amount_sum"),
-        "row_count",
-        "operation_count",
-    ).coalesce(1).write.mode("overwrite").parquet(path)
+def _store(batch: DataFrame, warehouse: Warehouse) -> None:
+    rows = batch.withColumn("amount_sum", F.col("amount_sum").cast("decimal(38,0)")).select(*DAILY_TOTALS_COLUMNS)
+    rows.coalesce(1).write.insertInto(warehouse.vault_table(DAILY_TOTALS), overwrite=True)
 
 
 def start_daily_totals(
     spark: SparkSession,
     source: str,
-    table_path: str,
+    warehouse: Warehouse,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
@@ -58,7 +55,7 @@ def start_daily_totals(
     totals = daily_totals(reader.parquet(source))
     return (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, _: _store(batch, table_path))
+        .foreachBatch(lambda batch, _: _store(batch, warehouse))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

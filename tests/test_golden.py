@@ -157,3 +157,17 @@ def test_without_usa_payments_nothing_is_converted(spark, tmp_path):
     assert base is None
     rows = {(r.date_update, r.currency_from): r for r in mart.global_metrics(no_usa, wh.currencies()).collect()}
     assert rows[(dt.date(2022, 10, 1), "978")].amount_total == Decimal("1200")
+
+
+def test_view_reflects_later_staging(spark, tmp_path):
+    paths = _deliver(tmp_path / "landing")
+    wh = _warehouse(spark, tmp_path, "golden_view")
+    wh.stage_landing(scan_delivered_files(spark, [paths["currencies_history.csv"], paths["transactions_batch_1.csv"]]))
+    view = wh.publish_metrics_view()
+    before = spark.table(view).collect()
+    assert {r.date_update for r in before} == {dt.date(2022, 10, 1)}
+    wh.stage_landing(scan_delivered_files(spark, [paths["transactions_batch_2.csv"]]))
+    after = spark.table(view).collect()
+    assert _normalise(after) == EXPECTED_METRICS
+    wh.publish_metrics_view()
+    assert _normalise(spark.table(view).collect()) == EXPECTED_METRICS

@@ -72,15 +72,17 @@ def mart_columns():
 def test_daily_totals_stream_matches_batch(spark, small_dir, scratch_dir):
     payments = tables.payments(spark, small_dir)
     chunks = _split(payments, f"{scratch_dir}/chunks", 3, ["src_file", "src_line"])
-    source, table, checkpoint = f"{scratch_dir}/arrivals", f"{scratch_dir}/totals", f"{scratch_dir}/checkpoint"
+    source, checkpoint = f"{scratch_dir}/arrivals", f"{scratch_dir}/checkpoint"
+    wh = Warehouse(spark, f"{scratch_dir}/wh", name="stream_totals", buckets=4).create()
     _arrive(spark, chunks, source, [2])
-    start_daily_totals(spark, source, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    start_daily_totals(spark, source, wh, checkpoint, max_files_per_trigger=1).awaitTermination()
     _arrive(spark, chunks, source, [0, 1])
-    start_daily_totals(spark, source, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    start_daily_totals(spark, source, wh, checkpoint, max_files_per_trigger=1).awaitTermination()
+    wh.refresh()
     expected = mart.daily_currency_aggregates(payments).select(
         "date_update", "currency_code", "amount_sum", "row_count", "operation_count"
     )
-    assert sorted(map(tuple, spark.read.parquet(table).collect()), key=str) == sorted(
+    assert sorted(map(tuple, wh.vault("daily_currency_totals").collect()), key=str) == sorted(
         map(tuple, expected.collect()), key=str
     )
 
