@@ -142,14 +142,17 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------- staging
 def validate_operation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operation ids that are NULL or not canonical lower-case UUIDs, which split or lose operations in the vault."""
     return quality.validate_operation_ids(tables.payments(spark, data_dir))
 
 
 def varchar_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged text longer than its declared column, which typed staging cannot hold."""
     return quality.varchar_length_check(tables.payments(spark, data_dir), tables.rates(spark, data_dir))
 
 
 def duplicate_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered more than once, which the mart counts every time and the vault keeps once."""
     return quality.duplicate_staging_rows(tables.payments(spark, data_dir))
 
 
@@ -159,26 +162,32 @@ def status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs quoted twice on one day, which multiply mart totals and are stored once in the vault."""
     return quality.rate_key_conflicts(tables.rates(spark, data_dir))
 
 
 def sentinel_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operations involving the system account, which the vault and the mart treat differently."""
     return profiles.sentinel_operations(tables.payments(spark, data_dir))
 
 
 def late_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that arrived after newer rows, whose days need a refresh."""
     return profiles.late_batch_rows(tables.payments(spark, data_dir))
 
 
 def rate_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quote day, how many pairs and codes have a usable rate."""
     return profiles.rate_coverage_by_day(tables.rates(spark, data_dir))
 
 
 def hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surrogate key of every account number, as hubs and links use it."""
     return profiles.account_keys(tables.payments(spark, data_dir))
 
 
 def unknown_currency_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked payments whose currency no load can resolve to a hub key."""
     return profiles.unknown_currency_operations(tables.payments(spark, data_dir), tables.rates(spark, data_dir))
 
 
@@ -189,39 +198,48 @@ def global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_metrics_explicit_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart converted into a given base currency."""
     return mart.global_metrics(tables.payments(spark, data_dir), tables.rates(spark, data_dir), base=EXPLICIT_BASE)
 
 
 def approx_global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart with approximate distinct sender counts."""
     return mart.global_metrics(tables.payments(spark, data_dir), tables.rates(spark, data_dir), approximate=True)
 
 
 def approx_senders_per_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact rows and approximate distinct senders per currency over all history."""
     return mart.senders_per_currency(tables.payments(spark, data_dir))
 
 
 def base_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base currency the mart converts into."""
     return mart.base_currency(tables.payments(spark, data_dir), tables.rates(spark, data_dir))
 
 
 def usa_currency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates for the base currency."""
     return mart.usa_currency_codes(tables.payments(spark, data_dir), tables.rates(spark, data_dir))
 
 
 def latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates into the base currency on the newest quote day."""
     payments, rates = tables.payments(spark, data_dir), tables.rates(spark, data_dir)
     return mart.latest_rates(rates, mart.base_currency(payments, rates))
 
 
 def transactions_with_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every counted payment with its latest rate and exact converted amount."""
     return mart.transactions_with_rate(tables.payments(spark, data_dir), tables.rates(spark, data_dir))
 
 
 def daily_currency_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unconverted daily figures per currency, as the stored mart keeps them."""
     return mart.daily_currency_aggregates(tables.payments(spark, data_dir))
 
 
 def unrated_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment currencies the mart cannot convert, counted unconverted."""
     return mart.unrated_currencies(tables.payments(spark, data_dir), tables.rates(spark, data_dir))
 
 
@@ -264,6 +282,7 @@ def streaming_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------- vault
 def hub_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the currency hub from the rate pairs into an empty vault."""
     wh = _warehouse(spark, "hub_currency")
     wh.append_vault(
         "h_currency", vault.hub_currency_rows(tables.rates(spark, data_dir), wh.vault("h_currency"), IMPORT_LOAD_DT)
@@ -272,6 +291,7 @@ def hub_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the account hub from the payments into an empty vault."""
     wh = _warehouse(spark, "hub_accounts")
     wh.append_vault(
         "h_accounts",
@@ -281,6 +301,7 @@ def hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sat_currency_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the currency hub, then the rate satellite, into an empty vault."""
     wh = _warehouse(spark, "sat_currency_history")
     rates = tables.rates(spark, data_dir)
     wh.append_vault("h_currency", vault.hub_currency_rows(rates, wh.vault("h_currency"), IMPORT_LOAD_DT))
@@ -292,6 +313,7 @@ def sat_currency_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both hubs, then the transaction link, into an empty vault."""
     wh = _warehouse(spark, "link_transactions")
     payments, rates = tables.payments(spark, data_dir), tables.rates(spark, data_dir)
     wh.append_vault("h_currency", vault.hub_currency_rows(rates, wh.vault("h_currency"), IMPORT_LOAD_DT))
@@ -306,6 +328,7 @@ def link_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sat_transaction_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the transaction satellite into an empty vault."""
     wh = _warehouse(spark, "sat_transaction_details")
     wh.append_vault(
         "s_transaction_details",
@@ -370,16 +393,19 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vault, then report repeated business keys and NULL surrogate keys."""
     wh, _ = _loaded_vault(spark, data_dir, "audit_primary_keys")
     return quality.audit_primary_keys(*[wh.vault(t) for t in _AUDIT_ORDER])
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vault, then count child keys that point at no parent row."""
     wh, _ = _loaded_vault(spark, data_dir, "audit_foreign_keys")
     return quality.audit_foreign_keys(*[wh.vault(t) for t in _AUDIT_ORDER])
 
 
 def link_without_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vault, then list linked operations that carry no details."""
     wh, _ = _loaded_vault(spark, data_dir, "link_without_satellite")
     return profiles.link_without_satellite(
         wh.vault("l_transactions"), wh.vault("s_transaction_details"), wh.vault("h_accounts")
