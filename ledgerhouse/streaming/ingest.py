@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerhouse.operators.joins import small_side
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.schemas import LANDING_SCHEMA
 from ledgerhouse.sources import landing
 
 
-def _unseen(rows: DataFrame, stored: DataFrame, line_column: str, files: DataFrame) -> DataFrame:
-    keys = stored.select("src_file", F.col(line_column).alias("line_no")).join(files, "src_file", "left_semi")
+def _unseen(rows: DataFrame, stored: DataFrame, line_column: str, files: list[str]) -> DataFrame:
+    """Rows whose (src_file, line_no) the stored table does not hold.
+
+    The stored side is read only for the increment's files: ``src_file`` is a
+    partition column, so the list prunes the scan to those partitions.
+    """
+    keys = stored.where(F.col("src_file").isin(files)).select("src_file", F.col(line_column).alias("line_no"))
     return rows.join(keys, ["src_file", "line_no"], "left_anti")
 
 
@@ -32,7 +36,8 @@ def stage_increment(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     warehouse.refresh()
     judged = landing.judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        files = small_side(judged.select("src_file").distinct())
+        # The files of one increment: a short list, one name per delivered file.
+        files = [row.src_file for row in judged.select("src_file").distinct().collect()]
         rates = _unseen(landing.accepted_currencies(judged), warehouse.currencies(), "src_line", files)
         txns = _unseen(landing.accepted_transactions(judged), warehouse.transactions(), "src_line", files)
         rejects = _unseen(landing.rejected_lines(judged), warehouse.rejects(), "line_no", files)
