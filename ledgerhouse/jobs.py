@@ -266,7 +266,7 @@ def mart_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = tables.landing(spark, data_dir)
     wh.stage_landing(delivered)
     store.refresh(wh.transactions(), lines.accepted_transactions(lines.judge_lines(delivered)))
-    return store.read(wh.transactions(), wh.currencies())
+    return store.read(wh.currencies())
 
 
 def streaming_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,21 +55,35 @@ def counted_payments(transactions: DataFrame) -> DataFrame:
     return transactions.where(sender.isNotNull() & (sender != SYSTEM_ACCOUNT))
 
 
-def usa_currency_codes(transactions: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Quoted currency codes used by payments made in the country 'usa'."""
-    used = (
+def usa_payment_currencies(transactions: DataFrame) -> DataFrame:
+    """Distinct non-NULL currency codes of payments made in the country 'usa' (any sender)."""
+    return (
         transactions.where(F.col("country") == USA_COUNTRY)
         .select("currency_code")
         .where(F.col("currency_code").isNotNull())
         .distinct()
     )
+
+
+def quoted_among(used: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The codes of ``used`` that the rate table quotes as ``currency_code``."""
     quoted = currencies.select("currency_code").distinct()
-    return quoted.join(used, "currency_code", "left_semi")
+    return quoted.join(used.select("currency_code"), "currency_code", "left_semi")
+
+
+def usa_currency_codes(transactions: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Quoted currency codes used by payments made in the country 'usa'."""
+    return quoted_among(usa_payment_currencies(transactions), currencies)
+
+
+def base_currency_of(candidates: DataFrame) -> DataFrame:
+    """One row: the smallest candidate code, or NULL when there is none."""
+    return candidates.agg(F.min("currency_code").alias("base_currency"))
 
 
 def base_currency(transactions: DataFrame, currencies: DataFrame) -> DataFrame:
     """One row: the smallest candidate base currency, or NULL."""
-    return usa_currency_codes(transactions, currencies).agg(F.min("currency_code").alias("base_currency"))
+    return base_currency_of(usa_currency_codes(transactions, currencies))
 
 
 def _base_value(base: DataFrame | str | None) -> Column:

@@ -30,6 +30,7 @@ from ledgerhouse.operators import vault
 from ledgerhouse.schemas import (
     DAILY_AGGREGATES_DDL,
     DAILY_TOTALS_DDL,
+    DAILY_USA_CURRENCIES_DDL,
     DEFAULT_LOAD_SRC,
     REJECTS_COLUMNS,
     REJECTS_DDL,
@@ -47,6 +48,7 @@ from ledgerhouse.sources import landing as landing_lines
 GLOBAL_METRICS_VIEW = "global_metrics"
 DAILY_AGGREGATES = "daily_currency_aggregates"
 DAILY_TOTALS = "daily_currency_totals"
+DAILY_USA_CURRENCIES = "daily_usa_currencies"
 
 # Definition of the published mart view over the staging tables. It computes
 # what ledgerhouse.operators.mart.global_metrics computes: payments are
@@ -128,6 +130,10 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.vault_db}.{DAILY_AGGREGATES} ({DAILY_AGGREGATES_DDL}) "
             "USING parquet PARTITIONED BY (date_update)"
         )
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.vault_db}.{DAILY_USA_CURRENCIES} ({DAILY_USA_CURRENCIES_DDL}) "
+            "USING parquet PARTITIONED BY (date_update)"
+        )
         sql(f"CREATE TABLE IF NOT EXISTS {self.vault_db}.{DAILY_TOTALS} ({DAILY_TOTALS_DDL}) USING parquet")
         return self
 
@@ -148,7 +154,7 @@ class Warehouse:
         """
         for table in ("transactions", "currencies", "rejects"):
             self.spark.catalog.refreshTable(self.staging_table(table))
-        for table in [*VAULT_TABLES, DAILY_AGGREGATES, DAILY_TOTALS]:
+        for table in [*VAULT_TABLES, DAILY_AGGREGATES, DAILY_USA_CURRENCIES, DAILY_TOTALS]:
             self.spark.catalog.refreshTable(self.vault_table(table))
 
     def transactions(self) -> DataFrame:

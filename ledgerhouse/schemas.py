@@ -143,6 +143,9 @@ DAILY_TOTALS_DDL = (
 )
 DAILY_TOTALS_COLUMNS = ["date_update", "currency_code", "amount_sum", "row_count", "operation_count"]
 
+DAILY_USA_CURRENCIES_DDL = "currency_code STRING, date_update DATE"
+DAILY_USA_CURRENCIES_COLUMNS = ["currency_code", "date_update"]
+
 # Load order of the vault: each loader may read the tables loaded before it.
 VAULT_LOAD_ORDER = ["h_currency", "s_currency_history", "h_accounts", "l_transactions", "s_transaction_details"]
 

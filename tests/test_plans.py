@@ -44,3 +44,18 @@ def test_newest_rates_prune_rate_days(spark, small_dir, scratch_dir):
     wh.stage_currencies(tables.rates(spark, small_dir))
     plan = _plan(mart.latest_rates(wh.currencies(), "840"))
     assert re.search(r"PartitionFilters: \[isnotnull\(date_update#\d+\), \(date_update#\d+ = Subquery", plan)
+
+
+def test_stored_mart_read_skips_staged_transactions(spark, small_dir, scratch_dir):
+    from ledgerhouse.plans.refresh import DailyMartStore
+
+    wh = Warehouse(spark, scratch_dir, name="plan_store", buckets=4).create()
+    wh.stage_currencies(tables.rates(spark, small_dir))
+    wh.stage_transactions(tables.payments(spark, small_dir))
+    store = DailyMartStore(wh)
+    store.build(wh.transactions())
+    plan = _plan(store.read(wh.currencies()))
+    assert "plan_store_staging.transactions" not in plan
+    assert "plan_store_dwh.daily_currency_aggregates" in plan
+    expected = sorted(map(tuple, mart.global_metrics(wh.transactions(), wh.currencies()).collect()), key=str)
+    assert sorted(map(tuple, store.read(wh.currencies()).collect()), key=str) == expected
