@@ -171,3 +171,27 @@ def test_view_reflects_later_staging(spark, tmp_path):
     assert _normalise(after) == EXPECTED_METRICS
     wh.publish_metrics_view()
     assert _normalise(spark.table(view).collect()) == EXPECTED_METRICS
+
+
+def test_base_currency_is_smallest_match_and_null_ids_relink(spark, tmp_path):
+    paths = _deliver(tmp_path / "landing")
+    extra = tmp_path / "landing" / "drop_000" / "transactions_batch_3.csv"
+    extra.write_text(
+        BATCH_1.splitlines()[0]
+        + "\n00000000-0000-0000-0000-00000000000a,2,1,978,usa,done,transfer,10,2022-10-02 14:00:00"
+        + "\n,1,2,840,usa,done,transfer,20,2022-10-02 15:00:00\n"
+    )
+    wh = _warehouse(spark, tmp_path, "golden_base")
+    wh.stage_landing(scan_delivered_files(spark, [*paths.values(), str(extra)]))
+    assert mart.base_currency(wh.transactions(), wh.currencies()).first().base_currency == "840"
+    first = dict(wh.load_vault(LOAD_DT))
+    second = dict(wh.load_vault(LOAD_DT))
+    assert first["l_transactions"] == 9
+    assert second == {
+        "h_currency": 0,
+        "s_currency_history": 0,
+        "h_accounts": 0,
+        "l_transactions": 1,
+        "s_transaction_details": 0,
+    }
+    assert wh.vault("l_transactions").where("operation_id IS NULL").count() == 2
