@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.llm.screening import bit_set, without
 from ledgerhouse.llm.shingles import shingle_hashes
 from ledgerhouse.llm.tables import read_corpus, saved
 
@@ -56,15 +57,9 @@ def item_windows(items: DataFrame) -> DataFrame:
 
 def shingle_filter(windows: DataFrame) -> np.ndarray:
     """A bit set of fixed size with a bit for each shingle of ``windows``."""
-    slot = F.shiftrightunsigned("token", 64 - FILTER_BITS)
-    words = (
-        windows.select(F.explode("tokens").alias("token"))
-        .groupBy(F.shiftright(slot, 6).alias("at"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(token, 38) & 63 as int)))").alias("bits"))
-        .toPandas()
-    )
+    words = bit_set(windows.select(F.explode("tokens").alias("hash")), FILTER_BITS).toPandas()
     table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["at"].to_numpy(np.int64)] = words["word"].to_numpy(np.int64)
     return table.view(np.uint64)
 
 
@@ -166,9 +161,12 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that share no window with any of ``items``, all columns as they are."""
-    dirty = contaminated(docs, items).where("n_hit > 0").select(F.col("doc_id").alias("_dirty")).distinct()
-    return docs.join(dirty, F.col("doc_id").eqNullSafe(F.col("_dirty")), "left_anti")
+    """The rows of ``docs`` that share no window with any of ``items``, all columns as they are.
+
+    Rows without doc_id can't be told apart and stay.
+    """
+    dirty = contaminated(docs, items).where("n_hit > 0").select("doc_id").distinct()
+    return without(docs, "doc_id", saved(dirty, "contaminated"))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.llm.screening import partly_joined
 from ledgerhouse.llm.tables import read_corpus, saved
 
 WINDOW = 3  # lines
@@ -56,12 +57,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     don't count as repeats of each other. A column called removed_lines is
     replaced.
     """
-    removed = repeated_lines(docs.select("doc_id", "text").where("doc_id is not null")).withColumnRenamed("lines", "_lines")
-    joined = docs.drop("removed_lines").join(removed.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
+    removed = repeated_lines(docs.select("doc_id", "text").where("doc_id is not null")).toDF("_id", "_lines")
+    joined = partly_joined(docs.drop("removed_lines"), "doc_id", saved(removed, "removed_lines"))
     gone = F.coalesce("_lines", F.array().cast("array<int>"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i))
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn("text", text).withColumn("removed_lines", gone).drop("_id", "_lines")
+    return joined.withColumn("text", text).withColumn("removed_lines", gone).drop("_lines")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

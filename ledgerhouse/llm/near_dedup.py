@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.components import components
+from ledgerhouse.llm.screening import split_rows, without
 from ledgerhouse.llm.shingles import mixed, shingle_hashes
 from ledgerhouse.llm.tables import read_corpus, saved
 
@@ -223,6 +224,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     near = areas.select(F.col("component").alias("area"), F.col("node").alias("id"))
     near = near.join(classes.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("binary").alias("text"))
+    _, texts = split_rows(texts, "id", areas.select("node"))
     groups = components(_compared(saved(texts.join(near, "id").dropDuplicates(["id"]), "near_texts")))
     named = classes.join(groups, F.col("doc_id") == F.col("node"), "left")
     named = saved(named.select("set_key", F.coalesce("component", "doc_id").alias("component_id")), "set_groups")
@@ -233,8 +235,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, of each group of near-duplicates."""
-    copies = near_copies(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    copies = near_copies(docs).where("doc_id <> component_id").select("doc_id")
+    return without(docs, "doc_id", saved(copies, "near_copies"))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
