@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.llm.screening import split_rows
 from ledgerhouse.llm.tables import ascii_lower, read_corpus, saved
 
 BUCKET_TEXTS = 200_000  # distinct texts behind one filter, on average
@@ -145,9 +146,10 @@ def screened(texts: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 def _unlike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Digests of ``pairs`` (digest, old_id, new_id) behind which the two texts differ in some byte."""
-    wanted = pairs.select("digest", F.explode(F.array("old_id", "new_id")).alias("doc_id"))
+    wanted = pairs.select(F.explode(F.array("old_id", "new_id")).alias("doc_id"), "digest")
+    _, candidates = split_rows(docs, "doc_id", wanted)
     text = ascii_lower(F.coalesce("text", F.lit(""))).alias("text")
-    both = docs.select("doc_id", text).join(wanted, "doc_id")
+    both = candidates.select("doc_id", text).join(wanted, "doc_id")
     return both.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b").select("digest")
 
 
