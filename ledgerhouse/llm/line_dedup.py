@@ -11,15 +11,19 @@ from ledgerhouse.llm.tables import read_corpus, saved
 WINDOW = 3  # lines
 
 
-def _windows(lines: Column) -> Column:
+def _windows(text: Column) -> Column:
     """128-bit keys of each run of three consecutive lines."""
-    starts = F.sequence(F.lit(1), F.size(lines) - (WINDOW - 1))
 
-    def key(at: Column) -> Column:
-        run = [F.element_at(lines, at + i) for i in range(WINDOW)]
-        return F.struct(F.xxhash64(*run).alias("a"), F.xxhash64(F.lit(WINDOW), *run).alias("b"))
+    def keys(lines: Column) -> Column:
+        def key(at: Column) -> Column:
+            run = [F.element_at(lines, at + i) for i in range(WINDOW)]
+            return F.struct(F.xxhash64(*run).alias("a"), F.xxhash64(F.lit(WINDOW), *run).alias("b"))
 
-    return F.when(F.size(lines) >= WINDOW, F.transform(starts, key))
+        starts = F.sequence(F.lit(1), F.size(lines) - (WINDOW - 1))
+        return F.when(F.size(lines) >= WINDOW, F.transform(starts, key))
+
+    # The lines are bound to a variable: written into each key, the text would be split for each.
+    return F.transform(F.array(F.split(text, "\n")), keys)[0]
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -29,7 +33,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     one. Lines that belong to the first occurrence of a repeated passage are
     never listed, so one whole copy of every passage stays.
     """
-    windows = docs.select("doc_id", F.posexplode(_windows(F.split("text", "\n"))).alias("at", "key"))
+    windows = docs.select("doc_id", F.posexplode(_windows(F.col("text"))).alias("at", "key"))
     windows = saved(windows.select("doc_id", "at", "key.a", "key.b"), "line_windows")
     first = (
         windows.groupBy("a", "b")
