@@ -134,7 +134,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "incremental_ingest")
     checkpoint = f"{wh.root}/checkpoints/landing"
     for _ in range(2):
-        query = start_landing_ingest(spark, data_dir, wh, checkpoint, file_glob=f"{tables.LANDING}.parquet")
+        query = start_landing_ingest(spark, tables.stream_path(data_dir, tables.LANDING), wh, checkpoint)
         query.awaitTermination()
     wh.refresh()
     return _staged_lines(wh.transactions())
@@ -264,8 +264,10 @@ def mart_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = DailyMartStore(wh)
     store.build(wh.transactions())
     delivered = tables.landing(spark, data_dir)
+    files = [row.src_file for row in delivered.select("src_file").distinct().collect()]
+    before = wh.staged_days(files)
     wh.stage_landing(delivered)
-    store.refresh(wh.transactions(), lines.accepted_transactions(lines.judge_lines(delivered)))
+    store.refresh(wh.transactions(), before | wh.staged_days(files))
     return store.read(wh.currencies())
 
 
@@ -274,7 +276,7 @@ def streaming_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "streaming_daily_totals")
     for _ in range(2):
         start_daily_totals(
-            spark, data_dir, wh, f"{wh.root}/checkpoints/totals", file_glob=f"{tables.PAYMENTS}.parquet"
+            spark, tables.stream_path(data_dir, tables.PAYMENTS), wh, f"{wh.root}/checkpoints/totals"
         ).awaitTermination()
     wh.refresh()
     return wh.vault("daily_currency_totals")
@@ -417,12 +419,7 @@ def streaming_hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "streaming_hub_accounts")
     for _ in range(2):
         start_account_hub(
-            spark,
-            data_dir,
-            wh,
-            f"{wh.root}/checkpoints/hub",
-            IMPORT_LOAD_DT,
-            file_glob=f"{tables.PAYMENTS}.parquet",
+            spark, tables.stream_path(data_dir, tables.PAYMENTS), wh, f"{wh.root}/checkpoints/hub", IMPORT_LOAD_DT
         ).awaitTermination()
     wh.refresh()
     return wh.vault("h_accounts")

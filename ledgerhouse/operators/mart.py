@@ -32,7 +32,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.joins import small_side
 from ledgerhouse.schemas import SYSTEM_ACCOUNT, USA_COUNTRY
 
 METRICS_COLUMNS = [
@@ -140,7 +139,7 @@ def daily_currency_aggregates(transactions: DataFrame, approximate: bool = False
 
 def apply_rates(daily: DataFrame, rates: DataFrame) -> DataFrame:
     """global_metrics rows from daily aggregates and latest rates."""
-    factors = small_side(rate_factors(rates))
+    factors = rate_factors(rates)
     joined = daily.join(factors, "currency_code", "left")
     rate_total = F.coalesce(F.col("rate_total"), F.lit(1).cast("decimal(20,6)"))
     rate_rows = F.coalesce(F.col("rate_rows"), F.lit(1))
@@ -203,7 +202,7 @@ def transactions_with_rate(transactions: DataFrame, currencies: DataFrame, base:
     rates = latest_rates(currencies, chosen).select(
         "currency_code", F.col("currency_with_div").alias("rate")
     )
-    paired = counted_payments(transactions).join(small_side(rates), "currency_code", "left")
+    paired = counted_payments(transactions).join(rates, "currency_code", "left")
     return paired.select(
         "operation_id",
         "account_number_from",
@@ -230,7 +229,7 @@ def unrated_currencies(transactions: DataFrame, currencies: DataFrame, base: str
         F.count(F.lit(1)).alias("staged_rows"),
         F.sum(F.col("amount").cast("decimal(20,0)")).cast("decimal(38,0)").alias("amount_sum"),
     )
-    return per_currency.join(small_side(rated), "currency_code", "left_anti")
+    return per_currency.join(rated, "currency_code", "left_anti")
 
 
 def senders_per_currency(transactions: DataFrame) -> DataFrame:

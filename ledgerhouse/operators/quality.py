@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.joins import small_side
 from ledgerhouse.schemas import TRANSACTION_COLUMNS, VARCHAR_LIMITS
 
 CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
@@ -128,7 +127,7 @@ def audit_primary_keys(
     Keys are compared by business value; the rate satellite's codes come from
     the hub rows its keys point to.
     """
-    codes = small_side(h_currency.select("h_currency_pk", "currency_code"))
+    codes = h_currency.select("h_currency_pk", "currency_code")
     rates = s_currency_history.join(
         codes.select(F.col("h_currency_pk"), F.col("currency_code").alias("_code")), "h_currency_pk", "left"
     ).join(
@@ -161,7 +160,7 @@ def _orphans(child: DataFrame, column: str, parent: DataFrame, key: str, names:
     values = (
         child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).groupBy("_v").count()
     )
-    parents = small_side(parent.select(F.col(key).alias("_v")).where(F.col("_v").isNotNull()).distinct())
+    parents = parent.select(F.col(key).alias("_v"))
     missing = values.join(parents, "_v", "left_anti")
     child_table, child_column, parent_table = names
     return missing.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("orphan_rows")).select(

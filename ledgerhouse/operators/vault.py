@@ -20,11 +20,9 @@ Semantics kept on purpose:
 
 Scale notes: candidates are deduplicated before any join (map-side partial
 aggregation collapses repeats), rows without an operation id are split off at
-the scan instead of landing in one hot partition of an anti join, account
-lookups are shuffled joins whose hot accounts (and NULL keys) are salted over
-several tasks, the currency hub is broadcast only after a size check, and the large
-targets are bucketed by their anti-join key so the stored side is read without
-a shuffle.
+the scan instead of landing in one hot partition of an anti join, account keys
+are computed rather than looked up, and the large targets are bucketed by their
+anti-join key so the stored side is read without a shuffle.
 """
 
 from __future__ import annotations
@@ -35,7 +33,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import account_text, audit_columns, hash_key
-from ledgerhouse.operators.joins import hot_keys, salted_lookup, small_side
 from ledgerhouse.schemas import (
     DEFAULT_LOAD_SRC,
     H_ACCOUNTS_COLUMNS,
@@ -49,16 +46,22 @@ from ledgerhouse.schemas import (
 LoadTime = dt.datetime | str | None
 
 
-def _new_keys(candidates: DataFrame, target: DataFrame, key: str, nullable: bool = False) -> DataFrame:
-    """Candidates whose ``key`` the target does not hold.
+def _new_keys(candidates: DataFrame, target: DataFrame, key: str, *values: str, nullable: bool = False) -> DataFrame:
+    """Candidates that the target does not hold, by ``key`` and the business ``values`` it was hashed from.
 
-    A NULL key never equals a stored one; when ``nullable``, such rows bypass
-    the anti join rather than all hashing to one partition.
+    The key alone decides where rows meet, so a target bucketed by it is not
+    shuffled; the values tell apart what happens to share a hash. A NULL key
+    never equals a stored one; when ``nullable``, such rows bypass the anti join
+    rather than all hashing to one partition.
     """
-    stored = target.select(key).where(F.col(key).isNotNull())
+    stored = target.where(F.col(key).isNotNull()).select(*[F.col(c).alias(f"_{c}") for c in (key, *values)])
+    same = F.col(key) == F.col(f"_{key}")
+    for value in values:
+        # One distinct value of two, NULLs alike; as a plain comparison it would become part of the join key.
+        same &= F.size(F.array_distinct(F.array(value, f"_{value}"))) == 1
     if not nullable:
-        return candidates.join(stored, key, "left_anti")
-    known = candidates.where(F.col(key).isNotNull()).join(stored, key, "left_anti")
+        return candidates.join(stored, same, "left_anti")
+    known = candidates.where(F.col(key).isNotNull()).join(stored, same, "left_anti")
     return known.unionByName(candidates.where(F.col(key).isNull()))
 
 
@@ -75,7 +78,7 @@ def hub_currency_rows(
         .distinct()
         .withColumn("h_currency_pk", hash_key("currency_code"))
     )
-    return _stamp(_new_keys(codes, hub, "h_currency_pk"), H_CURRENCY_COLUMNS, load_dt, load_src)
+    return _stamp(_new_keys(codes, hub, "h_currency_pk", "currency_code"), H_CURRENCY_COLUMNS, load_dt, load_src)
 
 
 def hub_account_rows(
@@ -101,18 +104,14 @@ def hub_account_rows(
         .distinct()
         .withColumn("h_account_pk", hash_key("account_id"))
     )
-    return _stamp(_new_keys(accounts, hub, "h_account_pk"), H_ACCOUNTS_COLUMNS, load_dt, load_src)
+    return _stamp(_new_keys(accounts, hub, "h_account_pk", "account_id"), H_ACCOUNTS_COLUMNS, load_dt, load_src)
 
 
-def _resolve(rows: DataFrame, hub: DataFrame, number: str, out: str, hot: list) -> DataFrame:
-    """Attach the account hub key of ``number``; NULL when absent or NULL.
-
-    A shuffled left join on the account text. Rows of hot accounts (such as a
-    treasury account sending a large share of all payments) and of NULL
-    numbers are salted over several tasks; see :func:`salted_lookup`.
-    """
-    entries = hub.select(F.col("account_id").alias("_account"), F.col("h_account_pk").alias(out))
-    return salted_lookup(rows, account_text(number), entries, "_account", hot)
+def _resolve(rows: DataFrame, absent: DataFrame, number: str, out: str) -> DataFrame:
+    """Attach the account hub key of ``number``; NULL when it is NULL or among the ``absent`` accounts."""
+    known = F.col("_absent").isNull() & F.col(number).isNotNull()
+    joined = rows.join(absent.select(F.col("account_id").alias("_absent")), account_text(number) == F.col("_absent"), "left")
+    return joined.withColumn(out, F.when(known, hash_key(account_text(number)))).drop("_absent")
 
 
 def link_transaction_rows(
@@ -132,17 +131,17 @@ def link_transaction_rows(
         "operation_id", "account_number_from", "account_number_to", "currency_code"
     ).distinct()
     unseen = _new_keys(candidates, link, "operation_id", nullable=True)
-    # Accounts hot in either role, from one pass over both account columns.
-    roles = transactions.select(
-        F.explode(F.array(account_text("account_number_from"), account_text("account_number_to"))).alias("account")
+    # A hub key is the hash of its account, so only accounts that the hub lacks
+    # need looking up: few, as the hub is loaded first.
+    accounts = transactions.select(
+        F.explode(F.array(account_text("account_number_from"), account_text("account_number_to"))).alias("account_id")
     )
-    hot = hot_keys(roles, "account")
-    with_from = _resolve(unseen, hub_accounts, "account_number_from", "h_account_from_pk", hot)
+    accounts = accounts.where(F.col("account_id").isNotNull()).distinct().withColumn("h_account_pk", hash_key("account_id"))
+    absent = _new_keys(accounts, hub_accounts, "h_account_pk", "account_id")
+    with_from = _resolve(unseen, absent, "account_number_from", "h_account_from_pk")
     with_from = with_from.where(F.col("h_account_from_pk").isNotNull())
-    with_to = _resolve(with_from, hub_accounts, "account_number_to", "h_account_to_pk", hot)
-    currency_keys = small_side(
-        hub_currency.where(F.col("currency_code").isNotNull()).select("currency_code", "h_currency_pk")
-    )
+    with_to = _resolve(with_from, absent, "account_number_to", "h_account_to_pk")
+    currency_keys = hub_currency.where(F.col("currency_code").isNotNull()).select("currency_code", "h_currency_pk")
     resolved = with_to.join(currency_keys, "currency_code", "left")
     rows = resolved.select("operation_id", "h_account_from_pk", "h_account_to_pk", "h_currency_pk").distinct()
     return _stamp(rows, L_TRANSACTIONS_COLUMNS, load_dt, load_src)
@@ -168,8 +167,8 @@ def sat_transaction_rows(
     known = counted.where(op.isNotNull()).distinct().withColumn("hk_transaction_hashdiff", key)
     unknown = counted.where(op.isNull()).distinct().withColumn("hk_transaction_hashdiff", key)
     stored_unknown = sat.where(op.isNull()).select("hk_transaction_hashdiff").distinct()
-    rows = _new_keys(known, sat, "hk_transaction_hashdiff").unionByName(
-        unknown.join(small_side(stored_unknown), "hk_transaction_hashdiff", "left_anti")
+    rows = _new_keys(known, sat, "hk_transaction_hashdiff", "operation_id", "status").unionByName(
+        unknown.join(stored_unknown, "hk_transaction_hashdiff", "left_anti")
     )
     return _stamp(rows, S_TRANSACTION_DETAILS_COLUMNS, load_dt, load_src)
 
@@ -195,8 +194,8 @@ def sat_currency_rows(
             hash_key("currency_code", "currency_code_with", F.date_format("date_update", "yyyy-MM-dd")),
         )
     )
-    unseen = _new_keys(quotes, sat, "hk_currency_hashdiff")
-    hub = small_side(hub_currency.where(F.col("currency_code").isNotNull()).select("currency_code", "h_currency_pk"))
+    unseen = _new_keys(quotes, sat, "hk_currency_hashdiff", "date_update")
+    hub = hub_currency.where(F.col("currency_code").isNotNull()).select("currency_code", "h_currency_pk")
     with_code = unseen.join(hub, "currency_code", "left")
     with_pair = with_code.join(
         hub.select(

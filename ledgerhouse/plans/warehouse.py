@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import urllib.parse
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -95,6 +96,15 @@ ORDER BY d.date_update ASC NULLS LAST, d.currency_code ASC NULLS LAST
 """
 
 
+def _sql_value(value: object) -> str:
+    return "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _files(rows: DataFrame, files: Iterable[str | None] | None) -> list[str | None]:
+    """``files``, or those that ``rows`` come from: one name per delivered file."""
+    return list(files) if files is not None else [r.src_file for r in rows.select("src_file").distinct().collect()]
+
+
 class Warehouse:
     """Staging and vault tables of one warehouse, stored under ``root``."""
 
@@ -185,65 +195,87 @@ class Warehouse:
             counted.write.insertInto(table, overwrite=overwrite)
         return int(observation.get["rows"])
 
-    def staged_files(self, table: str) -> set[str | None]:
-        """Files holding rows in a staging table, from partition metadata only."""
-        files = set()
-        for row in self.spark.sql(f"SHOW PARTITIONS {self.staging_table(table)}").collect():
-            for part in row[0].split("/"):
-                key, _, value = part.partition("=")
-                if key == "src_file":
-                    files.add(None if value == "__HIVE_DEFAULT_PARTITION__" else urllib.parse.unquote(value))
-        return files
-
-    def _stage(self, rows: DataFrame, table: str, replace_files: bool) -> int:
-        """Write staging rows; files staged before have their rows replaced.
-
-        Replacing means a dynamic partition overwrite, which renames every
-        written partition folder. It is used only when one of the incoming
-        files (a small list) already has partitions; new files are appended.
+    def partitions_of(self, table: str, **wanted: Iterable[object]) -> list[dict[str, str | None]]:
+        """Partitions of ``table`` with one of the ``wanted`` values of a column, from metadata only."""
+        found = []
+        for column, values in wanted.items():
+            for value in set(values):
+                spec = f"{column} = {_sql_value(value)}"
+                for row in self.spark.sql(f"SHOW PARTITIONS {table} PARTITION ({spec})").collect():
+                    pairs = (part.partition("=") for part in row[0].split("/"))
+                    found.append(
+                        {k: None if v == "__HIVE_DEFAULT_PARTITION__" else urllib.parse.unquote(v) for k, _, v in pairs}
+                    )
+        return found
+
+    def replace_partitions(self, rows: DataFrame, table: str, earlier: list[dict[str, str | None]]) -> int:
+        """Write ``rows`` in place of the ``earlier`` partitions, also those that they no longer fill."""
+        if not earlier:
+            return self.write_table(rows, table, overwrite=False)
+        written = self.write_table(rows, table, overwrite=True)
+        columns = list(earlier[0])
+        filled = {tuple(r) for r in rows.select(*[F.col(c).cast("string") for c in columns]).distinct().collect()}
+        for part in earlier:
+            if tuple(part.values()) not in filled:
+                spec = ", ".join(f"{column} = {_sql_value(value)}" for column, value in part.items())
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+        return written
+
+    def staged_days(self, files: Iterable[str | None]) -> set[dt.date | None]:
+        """Days on which staging holds transactions of ``files``."""
+        days = [p["transaction_date"] for p in self.partitions_of(self.staging_table("transactions"), src_file=files)]
+        return {dt.date.fromisoformat(day) if day else None for day in days}
+
+    def _stage(self, rows: DataFrame, table: str, files: Iterable[str | None]) -> int:
+        """Write staging rows in place of all that ``files`` have in the table.
+
+        Partitions of these files are looked up by name. Replacing renames every
+        written partition folder, so files new to staging are appended.
         """
-        if replace_files:
-            incoming = {r.src_file for r in rows.select("src_file").distinct().collect()}
-            replace_files = bool(incoming & self.staged_files(table))
-        return self.write_table(rows, self.staging_table(table), overwrite=replace_files)
+        name = self.staging_table(table)
+        return self.replace_partitions(rows, name, self.partitions_of(name, src_file=files))
 
-    def stage_transactions(self, rows: DataFrame, replace_files: bool = True) -> int:
+    def stage_transactions(self, rows: DataFrame, replace_files: bool = True, files: Iterable | None = None) -> int:
         """Stage typed transaction rows carrying ``src_file`` and ``src_line``.
 
         Rows are rebalanced by day and file (adaptive execution splits a large
         partition over several tasks and merges small ones, without a sampling
         pass) and sorted by time inside each task, so each day partition gets
         few, time-ordered files. With ``replace_files``, a file staged again
-        replaces its earlier rows.
+        replaces its earlier rows; ``files`` names the delivered files where some
+        may have no row left.
         """
+        files = _files(rows, files) if replace_files else []
         staged = (
             rows.withColumn("transaction_date", F.to_date("transaction_dt"))
             .hint("rebalance", "transaction_date", "src_file")
             .sortWithinPartitions("transaction_date", "src_file", "transaction_dt")
             .select(*STAGING_TRANSACTIONS_COLUMNS)
         )
-        return self._stage(staged, "transactions", replace_files)
+        return self._stage(staged, "transactions", files)
 
-    def stage_currencies(self, rows: DataFrame, replace_files: bool = True) -> int:
+    def stage_currencies(self, rows: DataFrame, replace_files: bool = True, files: Iterable | None = None) -> int:
         """Stage typed rate rows; ``src_file`` / ``src_line`` may be absent."""
         for column, kind in (("src_file", "string"), ("src_line", "bigint")):
             if column not in rows.columns:
                 rows = rows.withColumn(column, F.lit(None).cast(kind))
+        files = _files(rows, files) if replace_files else []
         staged = (
             rows.hint("rebalance", "date_update", "src_file")
             .sortWithinPartitions("date_update", "src_file", "currency_code", "currency_code_with")
             .select(*STAGING_CURRENCIES_COLUMNS)
         )
-        return self._stage(staged, "currencies", replace_files)
+        return self._stage(staged, "currencies", files)
 
-    def quarantine(self, rejects: DataFrame, replace_files: bool = True) -> int:
+    def quarantine(self, rejects: DataFrame, replace_files: bool = True, files: Iterable | None = None) -> int:
         """Store refused lines next to staging."""
-        return self._stage(rejects.select(*REJECTS_COLUMNS), "rejects", replace_files)
+        return self._stage(rejects.select(*REJECTS_COLUMNS), "rejects", _files(rejects, files) if replace_files else [])
 
     def stage_landing(self, lines: DataFrame, replace_files: bool = True) -> dict[str, int]:
         """Judge delivered lines and stage them: rates first, then transactions.
 
-        Refused lines go to the quarantine. The judged lines are persisted for
+        Refused lines go to the quarantine. With ``replace_files``, nothing stays of
+        what earlier versions of the same files left in the three tables. The judged lines are persisted for
         the three writes (recomputed from the input if an executor is lost).
         Returns the rows written per staging table.
         """
@@ -251,10 +283,11 @@ class Warehouse:
         try:
             rates = landing_lines.accepted_currencies(judged).withColumnRenamed("line_no", "src_line")
             txns = landing_lines.accepted_transactions(judged).withColumnRenamed("line_no", "src_line")
+            files = _files(judged, None)
             counts = {
-                "staging_currencies": self.stage_currencies(rates, replace_files),
-                "staging_transactions": self.stage_transactions(txns, replace_files),
-                "rejects": self.quarantine(landing_lines.rejected_lines(judged), replace_files),
+                "staging_currencies": self.stage_currencies(rates, replace_files, files),
+                "staging_transactions": self.stage_transactions(txns, replace_files, files),
+                "rejects": self.quarantine(landing_lines.rejected_lines(judged), replace_files, files),
             }
         finally:
             judged.unpersist()
@@ -262,11 +295,18 @@ class Warehouse:
 
     # ------------------------------------------------------------------ vault
     def append_vault(self, table: str, rows: DataFrame) -> int:
-        """Append new rows to a vault table, one file per bucket per load."""
+        """Append new rows to a vault table, one file per bucket per load.
+
+        Rows without an operation id share few keys and may be many: they are
+        dealt out over all tasks instead.
+        """
         _, columns, bucket_key = VAULT_TABLES[table]
         if bucket_key:
-            # One task per bucket keeps each append to one file per bucket.
-            rows = rows.repartition(self.buckets, bucket_key)
+            bucket = F.pmod(F.hash(bucket_key), F.lit(self.buckets))
+            if "operation_id" in columns:
+                spread = F.pmod(F.xxhash64(*[c for c in rows.columns if c != "load_dt"]), F.lit(self.buckets))
+                bucket = F.when(F.col("operation_id").isNull(), spread.cast("int")).otherwise(bucket)
+            rows = rows.repartitionById(self.buckets, bucket)
         return self.write_table(rows.select(*columns), self.vault_table(table), overwrite=False)
 
     def load_vault(

@@ -47,11 +47,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    Falls back to the session's warehouse directory, which is shared storage on
-    a cluster as well.
+    A local session without that setting uses its warehouse directory. On a
+    cluster this could be a folder that other machines don't see, so there the
+    setting is required.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.joins import small_side
 
 
 def scan_delivered_files(spark: SparkSession, paths: Sequence[str], name_parts: int = 2) -> DataFrame:
@@ -42,7 +41,7 @@ def scan_delivered_files(spark: SparkSession, paths: Sequence[str], name_parts:
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("lines_before", F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)))
-    numbered = raw.join(small_side(splits), ["file_path", "block_start"])
+    numbered = raw.join(splits, ["file_path", "block_start"])
     tail = F.concat_ws("/", F.slice(F.split("file_path", "/"), -name_parts, name_parts))
     return numbered.select(
         tail.alias("src_file"),

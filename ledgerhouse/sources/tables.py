@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.schemas import LANDING_SCHEMA, PAYMENT_SCHEMA, RATE_SCHEMA, TRANSACTION_COLUMNS
+from ledgerhouse.schemas import LANDING_SCHEMA, PAYMENT_SCHEMA, RATE_SCHEMA
 
 PAYMENTS = "payment_txns"
 RATES = "fx_rates"
@@ -22,6 +22,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The table's path as a file stream takes it, be it one file or a folder of part files.
+
+    Streams refuse the plain path of a single file but accept a pattern, which
+    here matches the table alone.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One staged table, read with its declared schema."""
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(folder, name))
@@ -37,8 +46,3 @@ def rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LANDING)
-
-
-def staged_fields(payment_rows: DataFrame) -> DataFrame:
-    """The nine staged transaction fields, without file and line."""
-    return payment_rows.select(*TRANSACTION_COLUMNS)

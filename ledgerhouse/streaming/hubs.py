@@ -26,14 +26,11 @@ def start_account_hub(
     load_dt: dt.datetime | str | None = None,
     load_src: str = DEFAULT_LOAD_SRC,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Add the accounts of every payment file under ``source`` not processed yet."""
     reader = spark.readStream.schema(PAYMENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
 
     def load(batch, _batch_id):
         warehouse.refresh()

@@ -60,7 +60,6 @@ def start_landing_ingest(
     warehouse: Warehouse,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Stage every line file under ``source`` not processed yet, then stop.
 
@@ -70,8 +69,6 @@ def start_landing_ingest(
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
     return (
         stream.writeStream.foreachBatch(lambda batch, _: stage_increment(warehouse, batch))

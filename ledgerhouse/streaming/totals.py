@@ -35,7 +35,7 @@ def daily_totals(payments: DataFrame) -> DataFrame:
 
 def _store(batch: DataFrame, warehouse: Warehouse) -> None:
     rows = batch.withColumn("amount_sum", F.col("amount_sum").cast("decimal(38,0)")).select(*DAILY_TOTALS_COLUMNS)
-    rows.coalesce(1).write.insertInto(warehouse.vault_table(DAILY_TOTALS), overwrite=True)
+    rows.write.insertInto(warehouse.vault_table(DAILY_TOTALS), overwrite=True)
 
 
 def start_daily_totals(
@@ -44,14 +44,11 @@ def start_daily_totals(
     warehouse: Warehouse,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Fold every payment file under ``source`` not processed yet into the totals."""
     reader = spark.readStream.schema(PAYMENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     totals = daily_totals(reader.parquet(source))
     return (
         totals.writeStream.outputMode("complete")

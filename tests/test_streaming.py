@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerhouse import jobs
 from ledgerhouse.operators import mart
 from ledgerhouse.operators.vault import hub_account_rows
 from ledgerhouse.plans.warehouse import Warehouse
@@ -103,3 +104,11 @@ def test_account_hub_stream_matches_batch(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, wh.vault("h_accounts").collect()), key=str) == sorted(
         map(tuple, expected.collect()), key=str
     )
+
+
+def test_jobs_read_a_table_of_one_file_or_many(spark, small_dir, scratch_dir):
+    for name in (tables.PAYMENTS, tables.LANDING):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.streaming_daily_totals, jobs.streaming_hub_accounts, jobs.incremental_ingest):
+        one, many = (sorted(map(str, job(spark, folder).drop("load_dt").collect())) for folder in (small_dir, scratch_dir))
+        assert one and one == many

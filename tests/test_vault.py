@@ -3,6 +3,7 @@
 import re
 
 from ledgerhouse import jobs
+from ledgerhouse.operators import vault
 from ledgerhouse.sources import tables
 
 
@@ -96,3 +97,10 @@ def test_approximate_senders_within_bounds(spark, small_dir):
     for code, (rows, senders) in truth.items():
         assert estimates[code][0] == rows
         assert _within(estimates[code][1], senders), code
+
+
+def test_keys_that_share_a_hash_are_told_apart(spark):
+    stored = spark.createDataFrame([(7, "a"), (8, None)], "pk long, code string")
+    rows = spark.createDataFrame([(7, "a"), (7, "b"), (8, None), (8, "c")], "pk long, code string")
+    new = vault._new_keys(rows, stored, "pk", "code")
+    assert sorted(map(tuple, new.collect())) == [(7, "b"), (8, "c")]
