@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.ordering import number_rows
-from ledgerhouse.llm.tables import read_corpus
+from ledgerhouse.llm.tables import read_corpus, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -91,7 +91,9 @@ def mixed(docs: DataFrame, **options: object) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes of every document, beside its source's size and target."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text", "source")
-    return with_copies(counted(docs).drop("text")).select(
+    # Stored without the texts: sorting reads its input twice, to sample and to sort.
+    sizes = saved(counted(docs).drop("text"), "document_sizes")
+    return with_copies(sizes).select(
         "doc_id",
         F.col("_size").alias("size"),
         F.col("_source_size").alias("source_size"),
