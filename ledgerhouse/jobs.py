@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators import mart, profiles, quality, vault
+from ledgerhouse.operators import mart, profiles, quality, turnover, vault
 from ledgerhouse.plans.refresh import DailyMartStore
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.schemas import TRANSACTION_COLUMNS
@@ -414,6 +414,29 @@ def link_without_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _operations(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    wh, _ = _loaded_vault(spark, data_dir, label)
+    names = ("l_transactions", "s_transaction_details", "h_accounts", "h_currency")
+    return turnover.current_operations(*[wh.vault(name) for name in names])
+
+
+def operation_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vault; every operation with its accounts, currency and latest status."""
+    return _operations(spark, data_dir, "operation_current_state")
+
+
+def settled_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vault; completed operations per day and currency at that day's rate."""
+    rates = tables.rates(spark, data_dir)
+    base = mart.base_currency(tables.payments(spark, data_dir), rates)
+    return turnover.settled_turnover(_operations(spark, data_dir, "settled_turnover"), rates, base)
+
+
+def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vault; daily statement of every account per currency."""
+    return turnover.account_turnover(_operations(spark, data_dir, "account_turnover"))
+
+
 def streaming_hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account hub kept from a stream of payment rows, run twice (restart)."""
     wh = _warehouse(spark, "streaming_hub_accounts")

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ledgerhouse import jobs
-from ledgerhouse.operators import mart_sql, quality_sql, vault_sql
+from ledgerhouse.operators import mart_sql, quality_sql, turnover_sql, vault_sql
 from ledgerhouse.plans import warehouse_sql
 from ledgerhouse.sources import landing_sql
 from tests.compare import diff, duck_connection
@@ -52,6 +52,9 @@ CASES = {
     "audit_primary_keys": (jobs.audit_primary_keys, vault_sql.AUDIT_PRIMARY_KEYS_SQL),
     "audit_foreign_keys": (jobs.audit_foreign_keys, vault_sql.AUDIT_FOREIGN_KEYS_SQL),
     "link_without_satellite": (jobs.link_without_satellite, vault_sql.LINK_WITHOUT_SATELLITE_SQL),
+    "operation_current_state": (jobs.operation_current_state, turnover_sql.OPERATION_CURRENT_STATE_SQL),
+    "settled_turnover": (jobs.settled_turnover, turnover_sql.SETTLED_TURNOVER_SQL),
+    "account_turnover": (jobs.account_turnover, turnover_sql.ACCOUNT_TURNOVER_SQL),
     "staging_partitioned_write": (jobs.staging_partitioned_write, warehouse_sql.STAGING_PARTITIONED_WRITE_SQL),
     "global_metrics_view": (jobs.global_metrics_view, warehouse_sql.GLOBAL_METRICS_AFTER_DELIVERY_SQL),
     "mart_daily_refresh": (jobs.mart_daily_refresh, warehouse_sql.GLOBAL_METRICS_AFTER_DELIVERY_SQL),
