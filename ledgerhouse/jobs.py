@@ -383,6 +383,30 @@ def vault_load_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "step int, table_name string, rows_added bigint")
 
 
+def transaction_detail_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the transaction satellite batch by batch, keyed by all details, so that corrections are kept.
+
+    Each row tells the first batch that brought it and how many versions its
+    operation and status have.
+    """
+    wh = _warehouse(spark, "transaction_detail_versions")
+    table = "s_transaction_details"
+    details = ["operation_id", "status", "transaction_type", "amount", "country", "transaction_dt"]
+    payments = tables.payments(spark, data_dir)
+    batch = F.regexp_extract("src_file", profiles.BATCH_NUMBER, 1)
+    for step in BATCH_FILES:
+        delivered = payments.where(batch == str(step))
+        wh.append_vault(
+            table, vault.sat_transaction_rows(delivered, wh.vault(table), IMPORT_LOAD_DT, f"batch {step}", details)
+        )
+    return vault.detail_versions(wh.vault(table)).select(
+        "hk_transaction_hashdiff",
+        *details,
+        F.substring_index("load_src", " ", -1).cast("int").alias("first_batch"),
+        "versions",
+    )
+
+
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole import: stage delivered files next to staging, then load the vault."""
     wh = _staged_warehouse(spark, data_dir, "warehouse_load")

@@ -28,8 +28,9 @@ anti-join key so the stored side is read without a shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import account_text, audit_columns, hash_key
@@ -148,26 +149,32 @@ def link_transaction_rows(
 
 
 def sat_transaction_rows(
-    transactions: DataFrame, sat: DataFrame, load_dt: LoadTime = None, load_src: str = DEFAULT_LOAD_SRC
+    transactions: DataFrame,
+    sat: DataFrame,
+    load_dt: LoadTime = None,
+    load_src: str = DEFAULT_LOAD_SRC,
+    key_columns: Sequence[str] = ("operation_id", "status"),
 ) -> DataFrame:
-    """New transaction satellite rows keyed by (operation_id, status).
+    """New transaction satellite rows keyed by ``key_columns``.
 
     Senders must be known and other than the system account; each distinct
-    payload of an unseen key is stored.
+    payload of an unseen key is stored. With (operation_id, status) as the key a
+    later correction of a stored status is ignored; with all detail columns
+    it is stored as a further version. One satellite needs one choice of key.
     """
     sender = F.col("account_number_from")
     op = F.col("operation_id")
     counted = transactions.where(sender.isNotNull() & (sender != SYSTEM_ACCOUNT)).select(
         "operation_id", "status", "transaction_type", "amount", "country", "transaction_dt"
     )
-    key = hash_key("operation_id", "status")
+    key = hash_key(*key_columns)
     # Rows without an operation id share one key per status, which would make
     # those keys hot in a shuffled anti join. They are split off at the scan
     # and checked against the few stored keys of such rows instead.
     known = counted.where(op.isNotNull()).distinct().withColumn("hk_transaction_hashdiff", key)
     unknown = counted.where(op.isNull()).distinct().withColumn("hk_transaction_hashdiff", key)
     stored_unknown = sat.where(op.isNull()).select("hk_transaction_hashdiff").distinct()
-    rows = _new_keys(known, sat, "hk_transaction_hashdiff", "operation_id", "status").unionByName(
+    rows = _new_keys(known, sat, "hk_transaction_hashdiff", *key_columns).unionByName(
         unknown.join(stored_unknown, "hk_transaction_hashdiff", "left_anti")
     )
     return _stamp(rows, S_TRANSACTION_DETAILS_COLUMNS, load_dt, load_src)
@@ -212,3 +219,17 @@ def sat_currency_rows(
         "date_update",
     )
     return _stamp(rows, S_CURRENCY_HISTORY_COLUMNS, load_dt, load_src)
+
+
+def detail_versions(sat: DataFrame) -> DataFrame:
+    """Stored transaction details with ``versions``, the rows that share their operation id and status.
+
+    Rows without an operation id may be many; they are counted before they meet
+    their count, not gathered in one place.
+    """
+    same = Window.partitionBy("operation_id", "status")
+    known = sat.where("operation_id is not null").withColumn("versions", F.count(F.lit(1)).over(same))
+    unknown = sat.where("operation_id is null")
+    counts = unknown.groupBy(F.col("status").alias("_status")).agg(F.count(F.lit(1)).alias("versions"))
+    counted = unknown.join(counts, F.col("status").eqNullSafe(F.col("_status"))).drop("_status")
+    return known.unionByName(counted)

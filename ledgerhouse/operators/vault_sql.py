@@ -143,3 +143,16 @@ LEFT JOIN h_accounts a ON a.h_account_pk = l.h_account_from_pk
 WHERE l.operation_id IS NULL
    OR l.operation_id NOT IN (SELECT operation_id FROM s_transaction_details WHERE operation_id IS NOT NULL)
 """
+
+TRANSACTION_DETAIL_VERSIONS_SQL = f"""
+WITH details AS (
+  SELECT operation_id, status, transaction_type, amount, country, transaction_dt,
+         min(CAST(regexp_extract(src_file, 'transactions_batch_([0-9]+)[.]csv$', 1) AS INTEGER)) AS first_batch
+  FROM payment_txns WHERE account_number_from IS NOT NULL AND account_number_from <> -1
+  GROUP BY ALL
+)
+SELECT {key_sql('operation_id', 'status', 'transaction_type', 'CAST(amount AS VARCHAR)', 'country',
+                'CAST(transaction_dt AS VARCHAR)')} AS hk_transaction_hashdiff,
+       *, count(*) OVER (PARTITION BY operation_id, status) AS versions
+FROM details
+"""

@@ -55,6 +55,7 @@ CASES = {
     "operation_current_state": (jobs.operation_current_state, turnover_sql.OPERATION_CURRENT_STATE_SQL),
     "settled_turnover": (jobs.settled_turnover, turnover_sql.SETTLED_TURNOVER_SQL),
     "account_turnover": (jobs.account_turnover, turnover_sql.ACCOUNT_TURNOVER_SQL),
+    "transaction_detail_versions": (jobs.transaction_detail_versions, vault_sql.TRANSACTION_DETAIL_VERSIONS_SQL),
     "staging_partitioned_write": (jobs.staging_partitioned_write, warehouse_sql.STAGING_PARTITIONED_WRITE_SQL),
     "global_metrics_view": (jobs.global_metrics_view, warehouse_sql.GLOBAL_METRICS_AFTER_DELIVERY_SQL),
     "mart_daily_refresh": (jobs.mart_daily_refresh, warehouse_sql.GLOBAL_METRICS_AFTER_DELIVERY_SQL),
