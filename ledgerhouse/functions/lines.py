@@ -1,11 +1,13 @@
-"""Expressions that turn a raw delivered line into comma-separated fields.
+"""Expressions that turn a raw delivered line into fields.
 
-Delivered files use a bare comma as delimiter with no quoting convention, so a
-line is split on every comma; quotes stay part of the text.
+Delivered files use a bare delimiter, mostly a comma, with no quoting
+convention, so a line is split at every delimiter; quotes stay part of the text.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ def line_text(line: Column | str) -> Column:
     return F.when(col.endswith("\r"), col.substr(F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
-def split_fields(text: Column) -> Column:
-    """All comma-separated fields of a line, trailing empty fields included."""
-    return F.split(text, ",", -1)
+def split_fields(text: Column, delimiter: str = ",") -> Column:
+    """All fields of a line, trailing empty fields included."""
+    return F.split(text, re.escape(delimiter), -1)
 
 
 def field_count(text: Column) -> Column:

@@ -37,7 +37,8 @@ _AUDIT_ORDER = ["h_accounts", "h_currency", "l_transactions", "s_transaction_det
 COUNTS_SCHEMA = "table_name string, rows_added bigint"
 
 
-def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """An empty warehouse in a fresh folder."""
     root, name = run_folder(spark, label)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return Warehouse(spark, root, name=name, buckets=buckets).create()
@@ -47,9 +48,9 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
-def _staged_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
+def staged_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
     """A warehouse whose staging holds payment_txns and fx_rates."""
-    wh = _warehouse(spark, label)
+    wh = new_warehouse(spark, label)
     wh.stage_currencies(tables.rates(spark, data_dir))
     wh.stage_transactions(tables.payments(spark, data_dir))
     return wh
@@ -72,14 +73,14 @@ def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage delivered transaction lines; returns the staged rows read back."""
-    wh = _warehouse(spark, "stage_transactions")
+    wh = new_warehouse(spark, "stage_transactions")
     wh.stage_landing(tables.landing(spark, data_dir))
     return _staged_lines(wh.transactions())
 
 
 def stage_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the delivered rate file; returns the staged rows read back."""
-    wh = _warehouse(spark, "stage_currencies")
+    wh = new_warehouse(spark, "stage_currencies")
     wh.stage_landing(tables.landing(spark, data_dir))
     return wh.currencies().select(
         "src_file", F.col("src_line").alias("line_no"), "date_update", "currency_code", "currency_code_with",
@@ -89,7 +90,7 @@ def stage_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage delivered lines; returns the quarantine read back."""
-    wh = _warehouse(spark, "load_rejects")
+    wh = new_warehouse(spark, "load_rejects")
     wh.stage_landing(tables.landing(spark, data_dir))
     return wh.rejects().select("src_file", "line_no", "line", "reason")
 
@@ -108,7 +109,7 @@ def new_landing_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restage_batch_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage delivered files twice and staged files again: no file counts twice."""
-    wh = _warehouse(spark, "restage_batch_file")
+    wh = new_warehouse(spark, "restage_batch_file")
     payments = tables.payments(spark, data_dir)
     wh.stage_transactions(payments)
     delivered = tables.landing(spark, data_dir)
@@ -120,7 +121,7 @@ def restage_batch_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage payment rows by day; report each day partition read back."""
-    wh = _warehouse(spark, "staging_partitioned_write")
+    wh = new_warehouse(spark, "staging_partitioned_write")
     wh.stage_transactions(tables.payments(spark, data_dir))
     return wh.transactions().groupBy(F.col("transaction_date").alias("date_update")).agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -131,7 +132,7 @@ def staging_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage delivered lines as a checkpointed stream, run twice (restart)."""
-    wh = _warehouse(spark, "incremental_ingest")
+    wh = new_warehouse(spark, "incremental_ingest")
     checkpoint = f"{wh.root}/checkpoints/landing"
     for _ in range(2):
         query = start_landing_ingest(spark, tables.stream_path(data_dir, tables.LANDING), wh, checkpoint)
@@ -245,14 +246,14 @@ def unrated_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_metrics_for_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart for one dashboard week, reading only that week's staged days."""
-    wh = _staged_warehouse(spark, data_dir, "global_metrics_for_days")
+    wh = staged_warehouse(spark, data_dir, "global_metrics_for_days")
     first, last = DASHBOARD_WEEK
     return mart.global_metrics_for_days(wh.transactions(), wh.currencies(), first, last)
 
 
 def global_metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mart view, stage the delivered files, read the view."""
-    wh = _staged_warehouse(spark, data_dir, "global_metrics_view")
+    wh = staged_warehouse(spark, data_dir, "global_metrics_view")
     view = wh.publish_metrics_view()
     wh.stage_landing(tables.landing(spark, data_dir))
     return spark.table(view)
@@ -260,7 +261,7 @@ def global_metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored mart, stage delivered files, refresh the touched days."""
-    wh = _staged_warehouse(spark, data_dir, "mart_daily_refresh")
+    wh = staged_warehouse(spark, data_dir, "mart_daily_refresh")
     store = DailyMartStore(wh)
     store.build(wh.transactions())
     delivered = tables.landing(spark, data_dir)
@@ -273,7 +274,7 @@ def mart_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals maintained from a stream of payment rows, run twice (restart)."""
-    wh = _warehouse(spark, "streaming_daily_totals")
+    wh = new_warehouse(spark, "streaming_daily_totals")
     for _ in range(2):
         start_daily_totals(
             spark, tables.stream_path(data_dir, tables.PAYMENTS), wh, f"{wh.root}/checkpoints/totals"
@@ -285,7 +286,7 @@ def streaming_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------- vault
 def hub_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the currency hub from the rate pairs into an empty vault."""
-    wh = _warehouse(spark, "hub_currency")
+    wh = new_warehouse(spark, "hub_currency")
     wh.append_vault(
         "h_currency", vault.hub_currency_rows(tables.rates(spark, data_dir), wh.vault("h_currency"), IMPORT_LOAD_DT)
     )
@@ -294,7 +295,7 @@ def hub_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the account hub from the payments into an empty vault."""
-    wh = _warehouse(spark, "hub_accounts")
+    wh = new_warehouse(spark, "hub_accounts")
     wh.append_vault(
         "h_accounts",
         vault.hub_account_rows(tables.payments(spark, data_dir), wh.vault("h_accounts"), IMPORT_LOAD_DT),
@@ -304,7 +305,7 @@ def hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sat_currency_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the currency hub, then the rate satellite, into an empty vault."""
-    wh = _warehouse(spark, "sat_currency_history")
+    wh = new_warehouse(spark, "sat_currency_history")
     rates = tables.rates(spark, data_dir)
     wh.append_vault("h_currency", vault.hub_currency_rows(rates, wh.vault("h_currency"), IMPORT_LOAD_DT))
     wh.append_vault(
@@ -316,7 +317,7 @@ def sat_currency_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both hubs, then the transaction link, into an empty vault."""
-    wh = _warehouse(spark, "link_transactions")
+    wh = new_warehouse(spark, "link_transactions")
     payments, rates = tables.payments(spark, data_dir), tables.rates(spark, data_dir)
     wh.append_vault("h_currency", vault.hub_currency_rows(rates, wh.vault("h_currency"), IMPORT_LOAD_DT))
     wh.append_vault("h_accounts", vault.hub_account_rows(payments, wh.vault("h_accounts"), IMPORT_LOAD_DT))
@@ -331,7 +332,7 @@ def link_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sat_transaction_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transaction satellite into an empty vault."""
-    wh = _warehouse(spark, "sat_transaction_details")
+    wh = new_warehouse(spark, "sat_transaction_details")
     wh.append_vault(
         "s_transaction_details",
         vault.sat_transaction_rows(tables.payments(spark, data_dir), wh.vault("s_transaction_details"), IMPORT_LOAD_DT),
@@ -340,7 +341,7 @@ def sat_transaction_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_vault(spark: SparkSession, data_dir: str, label: str) -> tuple[Warehouse, list[tuple[str, int]]]:
-    wh = _warehouse(spark, label)
+    wh = new_warehouse(spark, label)
     counts = wh.load_vault(
         IMPORT_LOAD_DT, transactions=tables.payments(spark, data_dir), currencies=tables.rates(spark, data_dir)
     )
@@ -364,7 +365,7 @@ def vault_second_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the vault, stage the delivered files, load again; rows added again."""
-    wh = _staged_warehouse(spark, data_dir, "vault_incremental_load")
+    wh = staged_warehouse(spark, data_dir, "vault_incremental_load")
     wh.load_vault(IMPORT_LOAD_DT)
     wh.stage_landing(tables.landing(spark, data_dir))
     return _counts(spark, wh.load_vault(FOLLOW_UP_LOAD_DT))
@@ -372,7 +373,7 @@ def vault_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_load_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage rates, then stage and load the vault batch file by batch file."""
-    wh = _warehouse(spark, "vault_load_by_batch")
+    wh = new_warehouse(spark, "vault_load_by_batch")
     wh.stage_currencies(tables.rates(spark, data_dir))
     payments = tables.payments(spark, data_dir)
     batch = F.regexp_extract("src_file", profiles.BATCH_NUMBER, 1)
@@ -389,7 +390,7 @@ def transaction_detail_versions(spark: SparkSession, data_dir: str) -> DataFrame
     Each row tells the first batch that brought it and how many versions its
     operation and status have.
     """
-    wh = _warehouse(spark, "transaction_detail_versions")
+    wh = new_warehouse(spark, "transaction_detail_versions")
     table = "s_transaction_details"
     details = ["operation_id", "status", "transaction_type", "amount", "country", "transaction_dt"]
     payments = tables.payments(spark, data_dir)
@@ -409,7 +410,7 @@ def transaction_detail_versions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole import: stage delivered files next to staging, then load the vault."""
-    wh = _staged_warehouse(spark, data_dir, "warehouse_load")
+    wh = staged_warehouse(spark, data_dir, "warehouse_load")
     staged = wh.stage_landing(tables.landing(spark, data_dir))
     counts = [
         ("staging_currencies", staged["staging_currencies"]),
@@ -463,7 +464,7 @@ def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account hub kept from a stream of payment rows, run twice (restart)."""
-    wh = _warehouse(spark, "streaming_hub_accounts")
+    wh = new_warehouse(spark, "streaming_hub_accounts")
     for _ in range(2):
         start_account_hub(
             spark, tables.stream_path(data_dir, tables.PAYMENTS), wh, f"{wh.root}/checkpoints/hub", IMPORT_LOAD_DT

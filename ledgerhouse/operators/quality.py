@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.schemas import TRANSACTION_COLUMNS, VARCHAR_LIMITS
+from ledgerhouse.schemas import SYSTEM_ACCOUNT, TRANSACTION_COLUMNS, VARCHAR_LIMITS
 
 CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
@@ -192,3 +192,23 @@ def audit_foreign_keys(
         audit = _orphans(child, column, parent, key, names)
         result = audit if result is None else result.unionByName(audit)
     return result
+
+
+def unmatched_details(s_transaction_details: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Transaction details that only the satellite or only staging holds, each once.
+
+    ``found_in`` is 'vault' for details that a later version of their file took
+    back, and 'staging' for corrections that the satellite ignored because it
+    held their operation and status already. Staged rows of unknown senders and
+    of the system account never reach the satellite and are left out.
+    """
+    details = ["operation_id", "status", "transaction_type", "amount", "country", "transaction_dt"]
+    sender = F.col("account_number_from")
+    counted = transactions.where(sender.isNotNull() & (sender != SYSTEM_ACCOUNT))
+    stored = s_transaction_details.select(*details, F.lit("vault").alias("found_in"))
+    places = stored.unionByName(counted.select(*details, F.lit("staging").alias("found_in"))).groupBy(*details)
+    return (
+        places.agg(F.min("found_in").alias("found_in"), F.max("found_in").alias("_other"))
+        .where(F.col("found_in") == F.col("_other"))
+        .drop("_other")
+    )

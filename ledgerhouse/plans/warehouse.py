@@ -20,8 +20,9 @@ insert-only and skip stored keys, so a repeated load adds nothing new.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import urllib.parse
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,6 +46,7 @@ from ledgerhouse.schemas import (
 )
 from ledgerhouse.session import session_conf
 from ledgerhouse.sources import landing as landing_lines
+from ledgerhouse.sources.files import DeliveredFile, scan_delivered_files
 
 GLOBAL_METRICS_VIEW = "global_metrics"
 DAILY_AGGREGATES = "daily_currency_aggregates"
@@ -272,26 +274,48 @@ class Warehouse:
         return self._stage(rejects.select(*REJECTS_COLUMNS), "rejects", _files(rejects, files) if replace_files else [])
 
     def stage_landing(self, lines: DataFrame, replace_files: bool = True) -> dict[str, int]:
-        """Judge delivered lines and stage them: rates first, then transactions.
+        """Judge delivered lines and stage them; returns the rows written per table."""
+        return self._stage_judged(landing_lines.judge_lines(lines), replace_files)
 
-        Refused lines go to the quarantine. With ``replace_files``, nothing stays of
-        what earlier versions of the same files left in the three tables. The judged lines are persisted for
+    def stage_files(self, files: Sequence[DeliveredFile]) -> dict[str, int]:
+        """Scan delivered files where they lie and stage their lines; returns the rows written per table.
+
+        Of several files with one name the last counts. A file without lines
+        still replaces what staging holds of it.
+        """
+        latest = {file.name: file for file in files}
+        formats: dict[tuple[str, bool], list[str]] = {}
+        for file in latest.values():
+            formats.setdefault((file.delimiter, file.header), []).append(file.path)
+        judged = []
+        for (delimiter, header), paths in formats.items():
+            lines = scan_delivered_files(self.spark, paths)
+            if header:
+                lines = lines.where(F.col("line_no") > 1)
+            judged.append(landing_lines.judge_distinct_lines(lines, delimiter))
+        return self._stage_judged(functools.reduce(DataFrame.unionByName, judged), files=latest) if judged else {}
+
+    def _stage_judged(
+        self, judged: DataFrame, replace_files: bool = True, files: Iterable[str | None] | None = None
+    ) -> dict[str, int]:
+        """Stage judged lines: rates first, then transactions; refused lines go to the quarantine.
+
+        With ``replace_files``, nothing stays of what earlier versions of the same
+        files left in the three tables. The judged lines are persisted for
         the three writes (recomputed from the input if an executor is lost).
-        Returns the rows written per staging table.
         """
-        judged = landing_lines.judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rates = landing_lines.accepted_currencies(judged).withColumnRenamed("line_no", "src_line")
             txns = landing_lines.accepted_transactions(judged).withColumnRenamed("line_no", "src_line")
-            files = _files(judged, None)
-            counts = {
+            files = _files(judged, files)
+            return {
                 "staging_currencies": self.stage_currencies(rates, replace_files, files),
                 "staging_transactions": self.stage_transactions(txns, replace_files, files),
-                "rejects": self.quarantine(landing_lines.rejected_lines(judged), replace_files, files),
+                "load_rejects": self.quarantine(landing_lines.rejected_lines(judged), replace_files, files),
             }
         finally:
             judged.unpersist()
-        return counts
 
     # ------------------------------------------------------------------ vault
     def append_vault(self, table: str, rows: DataFrame) -> int:
@@ -347,6 +371,23 @@ class Warehouse:
         }
         return [(table, self.append_vault(table, builders[table]())) for table in VAULT_LOAD_ORDER]
 
+    # ----------------------------------------------------------------- import
+    def import_files(
+        self,
+        files: Sequence[DeliveredFile],
+        load_dt: dt.datetime | str | None = None,
+        load_src: str = DEFAULT_LOAD_SRC,
+    ) -> list[tuple[str, int]]:
+        """Import one delivery: stage its files, load the vault, publish the mart view.
+
+        Returns the rows added per table. Any failure propagates and stops the
+        import; importing the same delivery again completes it.
+        """
+        staged = self.stage_files(files)
+        loaded = self.load_vault(load_dt, load_src)
+        self.publish_metrics_view()
+        return [*staged.items(), *loaded]
+
     # ------------------------------------------------------------------- view
     def publish_metrics_view(self, base_currency: str | None = None) -> str:
         """Create or replace the ``global_metrics`` view over staging."""

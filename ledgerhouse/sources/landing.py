@@ -10,7 +10,7 @@ dropped silently, so per file ``accepted + rejected + ignored`` equals its
 number of distinct lines.
 
 Validation is strict, as a typed bulk load would be: a field is verbatim text
-between commas (no trimming, no quote handling), an empty field is NULL, and a
+between delimiters (no trimming, no quote handling), an empty field is NULL, and a
 non-empty field must have the exact shape of its type before it is cast.
 All rules are built-in column expressions, so judging stays inside
 whole-stage code generation and scales with the number of lines.
@@ -49,6 +49,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["src_file", "line_no"])
 
 
+def mark_known(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``lines`` with ``known``: whether ``earlier`` holds the same text at the same place of the same file."""
+    place = ["src_file", "line_no", "line"]
+    known = earlier.select(*place).distinct().withColumn("known", F.lit(True))
+    return lines.join(known, place, "left").select(*[lines[c] for c in lines.columns], F.coalesce("known", F.lit(False)).alias("known"))
+
+
 def file_kind(src_file: Column) -> Column:
     return (
         F.when(src_file.rlike(TRANSACTION_FILE_PATTERN), F.lit("transactions"))
@@ -152,7 +159,12 @@ def _currency_reason(n: Column, f: list[Column]) -> Column:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Every distinct delivered line with its outcome, reason and typed fields.
+    """Every distinct delivered line, comma-delimited, as :func:`judge_distinct_lines` judges it."""
+    return judge_distinct_lines(distinct_lines(lines))
+
+
+def judge_distinct_lines(lines: DataFrame, delimiter: str = ",") -> DataFrame:
+    """Delivered lines, none repeated, with their outcome, reason and typed fields.
 
     Columns: src_file, line_no, line, kind, outcome, reason, the nine typed
     transaction fields and the four typed rate fields (``rate_`` prefixed for
@@ -161,13 +173,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     field is typed once.
     """
     text = F.col("text")
-    split = distinct_lines(lines).select(
+    split = lines.select(
         "src_file",
         "line_no",
         "line",
         file_kind(F.col("src_file")).alias("kind"),
         line_text(F.col("line")).alias("text"),
-    ).withColumn("parts", split_fields(text))
+    ).withColumn("parts", split_fields(text, delimiter))
     raw = split.select(
         "src_file",
         "line_no",

@@ -29,8 +29,6 @@ def test_round_trip_over_many_splits(spark, scratch_dir):
         raw = spark.read.text(paths)
         assert raw.rdd.getNumPartitions() > 4
         got = sorted(tuple(r) for r in scan_delivered_files(spark, paths).collect())
-    # The reader drops the byte-order mark that starts a file.
-    first[0] = first[0].lstrip("\ufeff")
     expected = sorted(
         [("drop_000/a.csv", i + 1, line) for i, line in enumerate(first)]
         + [("drop_001/b.csv", i + 1, line) for i, line in enumerate(second)]
