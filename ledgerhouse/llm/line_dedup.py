@@ -30,8 +30,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and ``lines`` (sorted positions from 0) that repeat an earlier passage.
 
     Earlier means in a document of smaller doc_id, or further up in the same
-    one. Lines that belong to the first occurrence of a repeated passage are
-    never listed, so one whole copy of every passage stays.
+    one. A passage that overlaps its own first occurrence loses only the lines
+    beyond it. Each listed line also stands further up or in an earlier document,
+    so the first copy of every line stays.
     """
     windows = docs.select("doc_id", F.posexplode(_windows(F.col("text"))).alias("at", "key"))
     windows = saved(windows.select("doc_id", "at", "key.a", "key.b"), "line_windows")
@@ -43,12 +44,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     # Stored, so that the join below deals out both sides itself and can split frequent passages.
     found = windows.join(saved(first, "repeated_windows"), ["a", "b"])
-    covered = found.select(
-        "doc_id",
-        F.explode(F.sequence(F.col("at"), F.col("at") + (WINDOW - 1))).alias("line"),
-        F.struct("doc_id", "at").eqNullSafe(F.col("first")).alias("is_first"),
-    )
-    later = covered.groupBy("doc_id", "line").agg(F.max("is_first").alias("is_first")).where("not is_first")
+    same = F.col("first.doc_id") == F.col("doc_id")
+    start = F.when(same, F.greatest("at", F.col("first.at") + WINDOW)).otherwise(F.col("at"))
+    end = F.col("at") + WINDOW
+    later = found.withColumn("start", start).where(F.col("start") < end)
+    later = later.select("doc_id", F.explode(F.sequence("start", end - 1)).alias("line")).distinct()
     return later.groupBy("doc_id").agg(F.array_sort(F.collect_list("line")).alias("lines"))
 
 

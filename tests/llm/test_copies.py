@@ -39,6 +39,12 @@ def test_line_passages_keep_their_first_copy(spark):
     assert got[3] == (None, []) and got[4] == ("", []) and got[5] == ("s\ns\ns", [3, 4]) and got[6] == ("", [0, 1, 2])
 
 
+def test_later_copies_of_a_passage_go_though_their_documents_repeat(spark):
+    texts = ["x\na\nb\nc\nz", "U\nV\na\nb\nc\nW\nX", "U\nV\na\nb\nc\nW\nX"]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeats(table(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "U\nV\nW\nX", 2: ""}
+
+
 def varied(seed, size, changes):
     """A text of ``size`` words of which ``changes`` were replaced by others."""
     words = [f"w{seed}_{i}" for i in range(size)]
