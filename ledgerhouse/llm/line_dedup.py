@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, by windows of three lines."""
+"""Removal of passages that repeat across documents, by windows of three lines and by long lines."""
 
 from __future__ import annotations
 
@@ -9,21 +9,27 @@ from ledgerhouse.llm.screening import partly_joined
 from ledgerhouse.llm.tables import read_corpus, saved
 
 WINDOW = 3  # lines
+LONG = r"^\s*+(?:\S++\s++){50}\S"  # over 50 words: so much text counts as a passage on one or two lines, too
 
 
 def _windows(text: Column) -> Column:
-    """128-bit keys of each run of three consecutive lines."""
+    """Passages to look for: position ``at``, number of lines ``n`` and a 128-bit key ``a``, ``b``.
 
-    def keys(lines: Column) -> Column:
-        def key(at: Column) -> Column:
-            run = [F.element_at(lines, at + i) for i in range(WINDOW)]
-            return F.struct(F.xxhash64(*run).alias("a"), F.xxhash64(F.lit(WINDOW), *run).alias("b"))
+    These are all runs of three consecutive lines, and single lines and pairs of over 50 words.
+    """
+
+    def passages(lines: Column, n: int) -> Column:
+        def passage(start: Column) -> Column:
+            run = [F.element_at(lines, start + i) for i in range(n)]
+            key = F.struct((start - 1).alias("at"), F.lit(n).alias("n"), F.xxhash64(*run).alias("a"), F.xxhash64(F.lit(n), *run).alias("b"))
+            return key if n == WINDOW else F.when(F.concat_ws("\n", *run).rlike(LONG), key)
 
-        starts = F.sequence(F.lit(1), F.size(lines) - (WINDOW - 1))
-        return F.when(F.size(lines) >= WINDOW, F.transform(starts, key))
+        starts = F.sequence(F.lit(1), F.size(lines) - (n - 1))
+        found = F.when(F.size(lines) >= n, F.transform(starts, passage))
+        return F.coalesce(F.filter(found, lambda p: p.isNotNull()), F.array())
 
     # The lines are bound to a variable: written into each key, the text would be split for each.
-    return F.transform(F.array(F.split(text, "\n")), keys)[0]
+    return F.transform(F.array(F.split(text, "\n")), lambda lines: F.concat(*[passages(lines, n) for n in range(1, WINDOW + 1)]))[0]
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -34,8 +40,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     beyond it. Each listed line also stands further up or in an earlier document,
     so the first copy of every line stays.
     """
-    windows = docs.select("doc_id", F.posexplode(_windows(F.col("text"))).alias("at", "key"))
-    windows = saved(windows.select("doc_id", "at", "key.a", "key.b"), "line_windows")
+    windows = saved(docs.select("doc_id", F.inline(_windows(F.col("text")))), "line_windows")
     first = (
         windows.groupBy("a", "b")
         .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
@@ -45,8 +50,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Stored, so that the join below deals out both sides itself and can split frequent passages.
     found = windows.join(saved(first, "repeated_windows"), ["a", "b"])
     same = F.col("first.doc_id") == F.col("doc_id")
-    start = F.when(same, F.greatest("at", F.col("first.at") + WINDOW)).otherwise(F.col("at"))
-    end = F.col("at") + WINDOW
+    start = F.when(same, F.greatest("at", F.col("first.at") + F.col("n"))).otherwise(F.col("at"))
+    end = F.col("at") + F.col("n")
     later = found.withColumn("start", start).where(F.col("start") < end)
     later = later.select("doc_id", F.explode(F.sequence("start", end - 1)).alias("line")).distinct()
     return later.groupBy("doc_id").agg(F.array_sort(F.collect_list("line")).alias("lines"))
@@ -55,9 +60,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; adds ``removed_lines`` (positions from 0).
 
-    A passage is three or more consecutive lines, compared byte by byte;
-    documents of fewer lines stay whole, and so do a NULL or empty text and a
-    row without doc_id. Rows that repeat a doc_id and text are one document and
+    A passage is three or more consecutive lines, or one or two of together over
+    50 words, compared byte by byte. A NULL or empty text and a row without
+    doc_id stay whole. Rows that repeat a doc_id and text are one document and
     don't count as repeats of each other. A column called removed_lines is
     replaced.
     """

@@ -45,6 +45,14 @@ def test_later_copies_of_a_passage_go_though_their_documents_repeat(spark):
     assert got == {0: texts[0], 1: "U\nV\nW\nX", 2: ""}
 
 
+def test_long_lines_and_pairs_are_passages(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, short, half, rest = words("a", 51), words("b", 50), words("c", 30), words("d", 21)
+    texts = [long, f"x\n{long}\ny", long, short, short, f"{half}\n{rest}", f"x\n{half}\n{rest}", f"{half}\ny", f"{long}\nz\n{long}"]
+    got = {r.doc_id: r.removed_lines for r in line_dedup.without_repeats(table(spark, texts)).collect()}
+    assert got == {0: [], 1: [1], 2: [0], 3: [], 4: [], 5: [], 6: [1, 2], 7: [], 8: [0, 2]}
+
+
 def varied(seed, size, changes):
     """A text of ``size`` words of which ``changes`` were replaced by others."""
     words = [f"w{seed}_{i}" for i in range(size)]
