@@ -11,7 +11,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,18 +28,26 @@ from ledgerhouse.llm.shingles import mixed, shingle_hashes
 from ledgerhouse.llm.tables import read_corpus, saved
 
 SHINGLE = 5  # words
-PERCENT = 85  # least similarity: 100 * intersection >= PERCENT * union
-# Two sets at the threshold share a band with probability 0.85^5; all 24 bands miss one pair in a million.
-BANDS, ROWS = 24, 5
-REGISTERS = BANDS * ROWS
+PERCENT = 85  # least similarity unless another is asked for: 100 * intersection >= PERCENT * union
+ROWS = 5  # registers in a band
+MISSED = 1e-6  # of the pairs at the threshold, about so many share no band
 BASE, RATE, TOP = 1.001, 20.0, 65_535  # register k stands for minima around BASE^-k
 DOUBT = 15.0  # a pair is given up if the threshold is e^-15 times as likely as the best guess
 TASK_TEXTS, TASK_SHINGLES = 1000, 2_000_000  # what one task compares, about
 PIVOTS = 32
 
-_RANDOM = np.random.default_rng(20)
-_FACTORS = _RANDOM.integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _RANDOM.integers(0, 1 << 63, REGISTERS, dtype=np.uint64)
+
+def band_count(percent: int) -> int:
+    """How many bands it takes: two sets at the threshold share one with probability (percent / 100)^ROWS."""
+    return 1 if percent >= 100 else math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** ROWS)))
+
+
+@cache
+def _hashes(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of ``count`` hash functions."""
+    random = np.random.default_rng(20)
+    factors = random.integers(1, 1 << 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors, random.integers(0, 1 << 63, count, dtype=np.uint64)
 
 
 def shingle_set(text: bytes | None) -> np.ndarray:
@@ -46,49 +56,52 @@ def shingle_set(text: bytes | None) -> np.ndarray:
     return np.unique(shingle_hashes(words, min(SHINGLE, len(words)))) if words else np.empty(0, np.uint64)
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """The SetSketch of a set that is not empty.
+def registers(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The SetSketch, of ``count`` registers, of a set that is not empty.
 
     For each register every element draws an exponential value from its hash;
     the least of them is kept on a truncated exponential scale. The sketch of a
     union is the larger register of each pair.
     """
-    least = np.full(REGISTERS, np.iinfo(np.uint64).max)
+    factors, shifts = _hashes(count)
+    least = np.full(count, np.iinfo(np.uint64).max)
     for part in np.array_split(shingles, 1 + len(shingles) // 4096):
-        least = np.minimum(least, (part * _FACTORS[:, None] + _SHIFTS[:, None]).min(axis=1))
+        least = np.minimum(least, (part * factors[:, None] + shifts[:, None]).min(axis=1))
     values = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64) / RATE
     return np.clip(np.floor(1 - np.log(values) / np.log(BASE)), 0, TOP).astype(np.uint16)
 
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
     """A 64-bit key for each band of registers."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in sketch.reshape(BANDS, ROWS).T.astype(np.uint64):
+    keys = np.arange(1, len(sketch) // ROWS + 1, dtype=np.uint64)
+    for column in sketch.reshape(-1, ROWS).T.astype(np.uint64):
         keys = mixed(keys * np.uint64(TOP + 2) + column + np.uint64(1))
     return keys
 
 
-def likely(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Which of ``others`` (sketches) may reach the threshold with ``one``.
+def likely(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of ``others`` (sketches) may reach ``percent`` with ``one``.
 
     Counted are the registers in which one side is larger, and the other. With
     the known set sizes, their joint likelihood depends on the similarity alone.
     """
     more, less = (one > others).sum(axis=1)[:, None], (one < others).sum(axis=1)[:, None]
     share = (size / (size + sizes))[:, None]
-    similarity = np.arange(0, 101, 5) / 100
+    similarity = np.union1d(np.arange(0, 101, 5), percent) / 100
 
     def chance(x: np.ndarray) -> np.ndarray:
         return np.clip(-np.log1p(-x * (BASE - 1) / BASE) / np.log(BASE), 1e-9, 1)
 
     up, down = chance(share - (1 - share) * similarity), chance(1 - share - share * similarity)
     same = np.clip(1 - up - down, 1e-9, 1)
-    fit = more * np.log(up) + less * np.log(down) + (REGISTERS - more - less) * np.log(same)
-    alike = fit[:, similarity >= PERCENT / 100].max(axis=1) >= fit.max(axis=1) - DOUBT
-    return alike & (100 * np.minimum(size, sizes) >= PERCENT * np.maximum(size, sizes))
+    fit = more * np.log(up) + less * np.log(down) + (len(one) - more - less) * np.log(same)
+    alike = fit[:, similarity >= percent / 100].max(axis=1) >= fit.max(axis=1) - DOUBT
+    return alike & (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes))
 
 
-def links(texts: list[bytes], sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, asks: np.ndarray) -> list[tuple[int, int]]:
+def links(
+    texts: list[bytes], sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, asks: np.ndarray, percent: int
+) -> list[tuple[int, int]]:
     """Verified links that join the ``groups`` (labels) of similar texts, as pairs of positions.
 
     Rows that ask are compared with all rows of other groups. If all rows ask,
@@ -111,24 +124,25 @@ def links(texts: list[bytes], sketches: np.ndarray, sizes: np.ndarray, groups: n
         one = left[0]
         waiting[one] = False
         others = np.flatnonzero((groups != groups[one]) & (waiting | ~asks))
-        others = others[likely(sketches[one], sizes[one], sketches[others], sizes[others])]
+        others = others[likely(sketches[one], sizes[one], sketches[others], sizes[others], percent)]
         for other in others.tolist():
             if groups[other] != groups[one]:
                 shared = len(np.intersect1d(of(one), of(other), assume_unique=True))
-                if 100 * shared >= PERCENT * (sizes[one] + sizes[other] - shared):
+                if 100 * shared >= percent * (sizes[one] + sizes[other] - shared):
                     groups[groups == groups[other]] = groups[one]
                     found.append((int(one), other))
 
 
-def _sketched(docs: DataFrame) -> DataFrame:
+def _sketched(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit key of the shingle set, band keys and registers of each document."""
+    count = band_count(percent) * ROWS
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, names, keys, sketches = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py())
-                registered = registers(shingles) if len(shingles) else None
+                registered = registers(shingles, count) if len(shingles) else None
                 sizes.append(len(shingles))
                 names.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 keys.append(band_keys(registered).view(np.int64) if len(shingles) else None)
@@ -140,23 +154,24 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text")).mapInArrow(sketch, fields)
 
 
-def _linked(rows: DataFrame) -> DataFrame:
+def _linked(rows: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within each ``area`` of ``rows`` (task, area, id, part, asks, n_shingles, sketch, text)."""
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
         pairs = []
         for _, near in task.groupby("area", sort=False):
             if len(near) > 1:
-                sketches = np.frombuffer(b"".join(near["sketch"]), np.uint16).reshape(len(near), REGISTERS)
+                sketches = np.frombuffer(b"".join(near["sketch"]), np.uint16).reshape(len(near), -1)
                 ids = near["id"].to_numpy()
-                joined = links(list(near["text"]), sketches, near["n_shingles"].to_numpy(), near["part"].to_numpy(), near["asks"].to_numpy())
+                columns = [near[name].to_numpy() for name in ("n_shingles", "part", "asks")]
+                joined = links(list(near["text"]), sketches, *columns, percent)
                 pairs += [(ids[i], ids[j]) for i, j in joined]
         return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
     return rows.groupBy("task").applyInPandas(compare, "a bigint, b bigint")
 
 
-def _compared(near: DataFrame) -> DataFrame:
+def _compared(near: DataFrame, percent: int) -> DataFrame:
     """All links (a, b) that join similar texts of ``near`` (area, id, n_shingles, sketch, text).
 
     Small areas share tasks. A large one is dealt out over several, each with
@@ -176,7 +191,7 @@ def _compared(near: DataFrame) -> DataFrame:
     large = dealt.where("tasks > 1")
     spread = large.withColumn("slice", F.explode(F.when(pivot, everywhere).otherwise(F.array(own))))
     spread = spread.withColumn("task", F.concat_ws("/", "area", "slice")).drop("slice")
-    found = saved(_linked(small.unionAll(spread).withColumn("asks", F.lit(True))), "links")
+    found = saved(_linked(small.unionAll(spread).withColumn("asks", F.lit(True)), percent), "links")
     if not sizes.where("tasks > 1").head(1):
         return found
 
@@ -201,20 +216,20 @@ def _compared(near: DataFrame) -> DataFrame:
     # A text that asks in the task in which it is also asked is there once.
     placed = asking.unionAll(asked).groupBy("area", "id", "part", "block", "slice").agg(F.max("asks").alias("asks"))
     again = placed.join(near.select("id", "n_shingles", "sketch", "text"), "id")
-    rest = _linked(again.withColumn("task", F.concat_ws("/", "area", "block", "slice")))
+    rest = _linked(again.withColumn("task", F.concat_ws("/", "area", "block", "slice")), percent)
     return found.unionAll(saved(rest, "links"))
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Groups of near-duplicates: doc_id, n_shingles and component_id, the group's smallest doc_id.
 
     Words are separated by ASCII white space, A-Z lower-cased. Two documents are
-    linked if their sets of five-word shingles share at least 85 % of their
-    union; a group is what links connect. NULL, empty and blank texts have no
+    linked if their sets of five-word shingles share at least ``percent``
+    % of their union; a group is what links connect. NULL, empty and blank texts have no
     shingles and stay alone, shorter ones than five words are one shingle. Rows
     with a NULL doc_id stay alone, rows that repeat a doc_id get their row each.
     """
-    sketched = saved(_sketched(docs), "sketches")
+    sketched = saved(_sketched(docs, percent), "sketches")
     first = F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first")
     filled = sketched.where("n_shingles > 0 and doc_id is not null")
     classes = saved(filled.groupBy("set_key").agg(first).select("set_key", "first.*"), "distinct_sets")
@@ -225,7 +240,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     near = near.join(classes.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("binary").alias("text"))
     _, texts = split_rows(texts, "id", areas.select("node"))
-    groups = components(_compared(saved(texts.join(near, "id").dropDuplicates(["id"]), "near_texts")))
+    groups = components(_compared(saved(texts.join(near, "id").dropDuplicates(["id"]), "near_texts"), percent))
     named = classes.join(groups, F.col("doc_id") == F.col("node"), "left")
     named = saved(named.select("set_key", F.coalesce("component", "doc_id").alias("component_id")), "set_groups")
     return sketched.join(named, "set_key", "left").select(
@@ -233,9 +248,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, of each group of near-duplicates."""
-    copies = near_copies(docs).where("doc_id <> component_id").select("doc_id")
+def without_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document, that of the smallest doc_id, of each group of near-duplicates (see :func:`near_copies`)."""
+    copies = near_copies(docs, percent).where("doc_id <> component_id").select("doc_id")
     return without(docs, "doc_id", saved(copies, "near_copies"))
 
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerhouse.llm import decontaminate, exact_dedup, line_dedup, near_dedup
 
 DOCS = "doc_id long, text string, n long, component string, hits int"
@@ -82,6 +83,18 @@ def test_near_copies_match_brute_force(spark, monkeypatch, texts_per_task):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in got if got[i][1] == i) and len(kept.columns) == 5
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join(words[:93] + ["new"] * 11), " ".join(["other"] * 19 + words[19:])]
+    sets = [set(near_dedup.shingle_set(t.encode()).tolist()) for t in texts]
+    shares = [len(sets[0] & s) / len(sets[0] | s) for s in sets[1:]]
+    assert 0.80 <= shares[0] < 0.85 and shares[1] < 0.80
+    kept = corpus_pipeline.drop_near_copies(spark, table(spark, texts), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+    assert near_dedup.without_near_copies(table(spark, texts)).count() == 3
+    assert all((1 - (p / 100) ** near_dedup.ROWS) ** near_dedup.band_count(p) <= 1e-6 for p in (50, 80, 85, 99, 100))
+
+
 def test_benchmark_windows_word_by_word(spark):
     item = "The quick brown fox jumps over the lazy dog near old river banks"
     items = spark.createDataFrame([(7, item), (8, "tiny item"), (9, None), (10, "..."), (11, item)], "item_id long, text string")
