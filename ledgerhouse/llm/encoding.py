@@ -10,15 +10,14 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
-KEPT, LONG = 200_000, 64  # words kept for lookup, and the longest that is kept
+KEPT, LONG = 400_000, 64  # words kept for lookup, and the longest that is kept
 # A word with the white space before it. It ends before a space or line feed that follows a visible character.
 WORD = re.compile(r"(?:\A|[ \n])\s*\S*(?:[^\S \n]\s*\S*)*")
-_LETTERS = re.compile(r"( ?)([^\W\d_]+)([.,;:!?]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -54,19 +53,23 @@ class Encoder(dict):
         self.letters = str.maketrans(dict(enumerate(byte_alphabet())))
 
     def packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return array("H" if self.width == 2 else "I", ids).tobytes()
+
+    def _ids(self, word: str) -> bytes:
+        # The tokenizer cuts after the last letter of a word, and between a line feed and a letter.
+        if word.removeprefix(" ").isalpha():
+            # What is left to do for letters alone is the model's work.
+            letters = word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            return self.packed([token.id for token in self.model.tokenize(letters)])
+        body = word.rstrip(".,;:!?")
+        if body != word and body.removeprefix(" ").isalpha():
+            return self[body] + self[word[len(body) :]]
+        if word[0] == "\n" and word[1:2].isalpha():
+            return self["\n"] + self[word[1:]]
+        return self.packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        parts = _LETTERS.fullmatch(word)
-        if parts and parts[2].isalpha():
-            # The tokenizer cuts after the last letter, so the model can take the letters as they are.
-            if parts[3]:
-                ids = self[parts[1] + parts[2]] + self[parts[3]]
-            else:
-                letters = word.encode().decode("latin-1").translate(self.letters)
-                ids = self.packed([token.id for token in self.model.tokenize(letters)])
-        else:
-            ids = self.packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        ids = self._ids(word) if word else b""
         if len(word) <= LONG:
             if len(self) >= KEPT:
                 self.clear()
