@@ -11,10 +11,12 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from ledgerhouse.llm.encoding import WORD, Encoder, byte_alphabet, tokenizer_fil
 from ledgerhouse.llm.tables import read_corpus, saved
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
-BLOCK = 8_000_000  # bytes of text that share a list of pairs
+BLOCK = 3_000_000  # bytes of text that share a list of pairs
 _SPACE = "▁"  # how pieces write a space
 
 
@@ -49,6 +51,25 @@ def group_numbers(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return groups
 
 
+def _lengths(names: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(len, names), np.int64, len(names))
+
+
+def _joined(texts: pa.Array, lengths: np.ndarray, between: str) -> pa.Array:
+    """Each run of ``texts`` as one text; the runs follow one another."""
+    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(ends, texts), between)
+
+
+def _spelled(names: list[bytes], ids: np.ndarray, counts: np.ndarray, whole: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which words, whose bytes follow one another in ``whole``, are what their tokens spell."""
+    right = sums(_lengths(names)[ids], counts) == sizes
+    spelled = np.frombuffer(b"".join(map(names.__getitem__, ids[np.repeat(right, counts)].tolist())), np.uint8)
+    same = spelled == whole[np.repeat(right, sizes)]
+    right[right] = sums(same, sizes[right]) == sizes[right]
+    return right
+
+
 class Aligner:
     """A byte-level tokenizer A beside a piece tokenizer B."""
 
@@ -68,37 +89,33 @@ class Aligner:
         self.lead = len(self.b.encode("x"))  # tokens of a letter put before each word to keep its white space
 
     def align(self, words: list[str]) -> Aligned:
-        a = [np.frombuffer(self.a[word], f"<u{self.a.width}").tolist() for word in words]
+        packed = [self.a[word] for word in words]
         b = [ids[self.lead :] for ids in self.b.encode(["x" + word for word in words], num_threads=1)]
-        for i, word in enumerate(words):
-            whole = word.encode()
-            if b"".join([self.a_bytes[t] for t in a[i]]) != whole or b"".join([self.b_bytes[t] for t in b[i]]) != whole:
-                a[i] = b[i] = []
-        n_a, n_b = (np.fromiter(map(len, side), np.int64, len(words)) for side in (a, b))
-        a_ids, b_ids = ([t for ids in side for t in ids] for side in (a, b))
-        a_size = np.fromiter((len(self.a_bytes[t]) for t in a_ids), np.int64, len(a_ids))
-        b_size = np.fromiter((len(self.b_bytes[t]) for t in b_ids), np.int64, len(b_ids))
+        n_a = np.fromiter(map(len, packed), np.int64, len(words)) // self.a.width
+        n_b = np.fromiter(map(len, b), np.int64, len(words))
+        a_ids = np.frombuffer(b"".join(packed), f"<u{self.a.width}").astype(np.int64)
+        b_ids = np.fromiter(chain.from_iterable(b), np.int64, n_b.sum())
+        sizes = np.fromiter((len(word.encode()) for word in words), np.int64, len(words))
+        whole = np.frombuffer("".join(words).encode(), np.uint8)
+        kept = _spelled(self.a_bytes, a_ids, n_a, whole, sizes) & _spelled(self.b_bytes, b_ids, n_b, whole, sizes)
+        a_ids, b_ids = a_ids[np.repeat(kept, n_a)], b_ids[np.repeat(kept, n_b)]
+        n_a, n_b = n_a * kept, n_b * kept
+
+        a_size, b_size = (_lengths(names)[ids] for names, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids)))
         a_end, b_end = np.cumsum(a_size), np.cumsum(b_size)
         a_start, b_start = a_end - a_size, b_end - b_size
-
         groups = group_numbers(np.concatenate([a_start, b_start]), np.concatenate([a_end, b_end]))
+        a_groups, b_groups = np.split(groups, [len(a_ids)])
         count = int(groups.max()) + 1 if len(groups) else 0
-        a_ends, b_ends = (np.cumsum(np.bincount(g, minlength=count)).tolist() for g in np.split(groups, [len(a_ids)]))
-        a_text, b_text = list(map(str, a_ids)), list(map(str, b_ids))
-        named = [
-            f"{','.join(a_text[i:j])}|{','.join(b_text[k:m])}"
-            for i, j, k, m in zip([0, *a_ends], a_ends, [0, *b_ends], b_ends, strict=False)
-        ]
-        word_of_a = np.repeat(np.arange(len(words)), n_a)
-        n_groups = np.bincount(word_of_a[np.array(a_ends, np.int64) - 1], minlength=len(words))
-        until = np.cumsum(n_groups).tolist()
-        texts = [";".join(named[i:j]) for i, j in zip([0, *until], until, strict=False)]
+        sides = (_joined(pa.array(ids).cast("string"), np.bincount(g, minlength=count), ",") for ids, g in ((a_ids, a_groups), (b_ids, b_groups)))
+        last_of_group = np.cumsum(np.bincount(a_groups, minlength=count)) - 1
+        n_groups = np.bincount(np.repeat(np.arange(len(words)), n_a)[last_of_group], minlength=len(words))
+        texts = _joined(pc.binary_join_element_wise(*sides, "|"), n_groups, ";").to_pylist()
 
         first = np.searchsorted(b_end, a_start, side="right")
         overlaps = np.searchsorted(b_start, a_end, side="left") - first
-        ends = np.cumsum(overlaps)
-        partner = np.arange(overlaps.sum()) + np.repeat(first - ends + overlaps, overlaps)
-        links = np.repeat(np.array(a_ids, np.int64) << 32, overlaps) + np.array(b_ids, np.int64)[partner]
+        partner = np.arange(overlaps.sum()) + np.repeat(first - np.cumsum(overlaps) + overlaps, overlaps)
+        links = np.repeat(a_ids << 32, overlaps) + b_ids[partner]
         return Aligned(n_a, n_b, n_groups, sums(overlaps, n_a), texts, links)
 
 
@@ -120,13 +137,15 @@ def _blocks(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
         aligner, number = Aligner(byte_level, pieces), TaskContext.get().partitionId() << 33
         for piece in bounded(batches, BLOCK):
             index: dict[str, int] = {}
-            found = [WORD.findall(" " + text) if text else [] for text in piece["text"].to_pylist()]
-            coded = [[index.setdefault(word, len(index)) for word in words] for words in found]
+            coded = [
+                [index.setdefault(word, len(index)) for word in WORD.findall(" " + text.as_py())] if text.as_py() else []
+                for text in piece["text"]
+            ]
             aligned = aligner.align(list(index))
             broken = set(np.flatnonzero(aligned.n_a == 0).tolist())
             coded = [[] if broken and not broken.isdisjoint(words) else words for words in coded]
             lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-            words = np.fromiter((w for codes in coded for w in codes), np.int64, lengths.sum())
+            words = np.fromiter(chain.from_iterable(coded), np.int64, lengths.sum())
             texts = (";".join([aligned.texts[w] for w in codes]) for codes in coded)
             digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in texts]
             pairs, links = np.unique(aligned.links, return_inverse=True)
