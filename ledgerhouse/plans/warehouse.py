@@ -11,6 +11,8 @@ Layout (names are prefixed by the warehouse ``name``):
   partitioned by ``src_file`` (the quarantine).
 * ``<name>_dwh``: the five vault tables. The large ones are bucketed by the
   key their loader anti-joins on; the view ``global_metrics`` reads staging.
+* ``<name>_dwh.loaded_files``: the staged files that the vault has seen, one
+  partition each. Staging a file again removes it from there.
 
 Staging a file replaces that file's earlier rows (dynamic partition overwrite
 of its day partitions), so re-delivering a file is idempotent; vault loads are
@@ -22,10 +24,11 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import urllib.parse
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators import vault
@@ -34,12 +37,15 @@ from ledgerhouse.schemas import (
     DAILY_TOTALS_DDL,
     DAILY_USA_CURRENCIES_DDL,
     DEFAULT_LOAD_SRC,
+    LINK_FIELDS,
+    LOADED_FILES_DDL,
     REJECTS_COLUMNS,
     REJECTS_DDL,
     STAGING_CURRENCIES_COLUMNS,
     STAGING_CURRENCIES_DDL,
     STAGING_TRANSACTIONS_COLUMNS,
     STAGING_TRANSACTIONS_DDL,
+    SYSTEM_ACCOUNT,
     TRANSACTION_COLUMNS,
     VAULT_LOAD_ORDER,
     VAULT_TABLES,
@@ -52,6 +58,7 @@ GLOBAL_METRICS_VIEW = "global_metrics"
 DAILY_AGGREGATES = "daily_currency_aggregates"
 DAILY_TOTALS = "daily_currency_totals"
 DAILY_USA_CURRENCIES = "daily_usa_currencies"
+LOADED_FILES = "loaded_files"
 
 # Definition of the published mart view over the staging tables. It computes
 # what ledgerhouse.operators.mart.global_metrics computes: payments are
@@ -102,6 +109,19 @@ def _sql_value(value: object) -> str:
     return "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition(path: str) -> dict[str, str | None]:
+    """Column values of a partition as SHOW PARTITIONS names it."""
+    pairs = (part.partition("=") for part in path.split("/"))
+    return {k: None if v == "__HIVE_DEFAULT_PARTITION__" else urllib.parse.unquote(v) for k, _, v in pairs}
+
+
+def among(column: str, values: Iterable[object]) -> Column:
+    """Whether the column has one of ``values``, NULL being one if it is listed."""
+    wanted = set(values)
+    found = F.col(column).isin([v for v in wanted if v is not None])
+    return found | F.col(column).isNull() if None in wanted else found
+
+
 def _files(rows: DataFrame, files: Iterable[str | None] | None) -> list[str | None]:
     """``files``, or those that ``rows`` come from: one name per delivered file."""
     return list(files) if files is not None else [r.src_file for r in rows.select("src_file").distinct().collect()]
@@ -147,6 +167,10 @@ class Warehouse:
             "USING parquet PARTITIONED BY (date_update)"
         )
         sql(f"CREATE TABLE IF NOT EXISTS {self.vault_db}.{DAILY_TOTALS} ({DAILY_TOTALS_DDL}) USING parquet")
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.vault_db}.{LOADED_FILES} ({LOADED_FILES_DDL}) "
+            "USING parquet PARTITIONED BY (src_file)"
+        )
         return self
 
     def staging_table(self, table: str) -> str:
@@ -166,7 +190,7 @@ class Warehouse:
         """
         for table in ("transactions", "currencies", "rejects"):
             self.spark.catalog.refreshTable(self.staging_table(table))
-        for table in [*VAULT_TABLES, DAILY_AGGREGATES, DAILY_USA_CURRENCIES, DAILY_TOTALS]:
+        for table in [*VAULT_TABLES, DAILY_AGGREGATES, DAILY_USA_CURRENCIES, DAILY_TOTALS, LOADED_FILES]:
             self.spark.catalog.refreshTable(self.vault_table(table))
 
     def transactions(self) -> DataFrame:
@@ -183,6 +207,12 @@ class Warehouse:
     def vault(self, table: str) -> DataFrame:
         return self._read(self.vault_table(table))
 
+    def stored(self, rows: DataFrame, label: str) -> DataFrame:
+        """``rows`` as they are now, kept under the warehouse's folder whatever happens to the tables they come from."""
+        path = f"{self.root}/steps/{label}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     # ----------------------------------------------------------------- writes
     def write_table(self, rows: DataFrame, table: str, overwrite: bool) -> int:
         """Insert ``rows`` (in table column order); returns the rows written.
@@ -203,13 +233,18 @@ class Warehouse:
         for column, values in wanted.items():
             for value in set(values):
                 spec = f"{column} = {_sql_value(value)}"
-                for row in self.spark.sql(f"SHOW PARTITIONS {table} PARTITION ({spec})").collect():
-                    pairs = (part.partition("=") for part in row[0].split("/"))
-                    found.append(
-                        {k: None if v == "__HIVE_DEFAULT_PARTITION__" else urllib.parse.unquote(v) for k, _, v in pairs}
-                    )
+                found += [_partition(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {table} PARTITION ({spec})").collect()]
         return found
 
+    def files_in(self, table: str) -> set[str | None]:
+        """Delivered files that have a partition in ``table``, from metadata only."""
+        return {_partition(row[0])["src_file"] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+    def _drop_partitions(self, table: str, partitions: Iterable[dict[str, str | None]]) -> None:
+        specs = [", ".join(f"{column} = {_sql_value(value)}" for column, value in part.items()) for part in partitions]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION ({spec})" for spec in specs))
+
     def replace_partitions(self, rows: DataFrame, table: str, earlier: list[dict[str, str | None]]) -> int:
         """Write ``rows`` in place of the ``earlier`` partitions, also those that they no longer fill."""
         if not earlier:
@@ -217,10 +252,7 @@ class Warehouse:
         written = self.write_table(rows, table, overwrite=True)
         columns = list(earlier[0])
         filled = {tuple(r) for r in rows.select(*[F.col(c).cast("string") for c in columns]).distinct().collect()}
-        for part in earlier:
-            if tuple(part.values()) not in filled:
-                spec = ", ".join(f"{column} = {_sql_value(value)}" for column, value in part.items())
-                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+        self._drop_partitions(table, [part for part in earlier if tuple(part.values()) not in filled])
         return written
 
     def staged_days(self, files: Iterable[str | None]) -> set[dt.date | None]:
@@ -234,6 +266,7 @@ class Warehouse:
         Partitions of these files are looked up by name. Replacing renames every
         written partition folder, so files new to staging are appended.
         """
+        self.forget_loaded(files)
         name = self.staging_table(table)
         return self.replace_partitions(rows, name, self.partitions_of(name, src_file=files))
 
@@ -339,11 +372,13 @@ class Warehouse:
         load_src: str = DEFAULT_LOAD_SRC,
         transactions: DataFrame | None = None,
         currencies: DataFrame | None = None,
+        earlier_links: DataFrame | None = None,
     ) -> list[tuple[str, int]]:
         """Run the five loaders over staging, in order; rows added per table.
 
         Staging defaults to this warehouse's staging tables; other staged
-        DataFrames (nine transaction fields, four rate fields) may be given.
+        DataFrames (nine transaction fields, four rate fields) may be given, and
+        for the link alone ``earlier_links``, rows of its four fields besides them.
         Each loader reads its targets as the previous loaders left them. Any
         failure propagates and stops the load.
         """
@@ -351,6 +386,9 @@ class Warehouse:
         rates = (currencies if currencies is not None else self.currencies()).select(
             "date_update", "currency_code", "currency_code_with", "currency_with_div"
         )
+        linked = txns.select(*LINK_FIELDS)
+        if earlier_links is not None:
+            linked = linked.unionByName(earlier_links)
         builders = {
             "h_currency": lambda: vault.hub_currency_rows(rates, self.vault("h_currency"), load_dt, load_src),
             "s_currency_history": lambda: vault.sat_currency_rows(
@@ -358,7 +396,7 @@ class Warehouse:
             ),
             "h_accounts": lambda: vault.hub_account_rows(txns, self.vault("h_accounts"), load_dt, load_src),
             "l_transactions": lambda: vault.link_transaction_rows(
-                txns,
+                linked,
                 self.vault("h_accounts"),
                 self.vault("h_currency"),
                 self.vault("l_transactions"),
@@ -371,6 +409,42 @@ class Warehouse:
         }
         return [(table, self.append_vault(table, builders[table]())) for table in VAULT_LOAD_ORDER]
 
+    def forget_loaded(self, files: Iterable[str | None]) -> None:
+        """Note that staging is about to hold other rows of ``files`` than those loaded into the vault."""
+        table = self.vault_table(LOADED_FILES)
+        again = set(files)
+        if again:
+            self._drop_partitions(table, [{"src_file": file} for file in self.files_in(table) & again])
+
+    def load_changes(
+        self, load_dt: dt.datetime | str | None = None, load_src: str = DEFAULT_LOAD_SRC
+    ) -> list[tuple[str, int]]:
+        """Bring the vault up to date from the files staged since it was last loaded; rows added per table.
+
+        The vault ends up as if :meth:`load_vault` had run over all staging. Keys
+        of files already loaded are stored, so their rows can't add anything, but for two
+        kinds that are kept in ``loaded_files``: rows without an operation id, which every
+        load links again, and operations of the system account until the account
+        is known. A load that fails leaves its files to the next one.
+        """
+        record = self.vault_table(LOADED_FILES)
+        loaded = self.files_in(record)
+        rate_files = self.files_in(self.staging_table("currencies")) - loaded
+        new_files = self.files_in(self.staging_table("transactions")) - loaded
+        txns = self.transactions().where(among("src_file", new_files))
+        rates = self.currencies().where(among("src_file", rate_files))
+        system = F.col("account_number_from") == SYSTEM_ACCOUNT
+        no_id = F.col("operation_id").isNull() & F.col("account_number_from").isNotNull()
+        waiting = self._read(record).where(no_id | system)
+        if self.vault("h_accounts").where(F.col("account_id") == str(SYSTEM_ACCOUNT)).head(1):
+            waiting = waiting.where(no_id)
+        added = self.load_vault(load_dt, load_src, txns, rates, waiting.select(*LINK_FIELDS))
+        marks = self.spark.createDataFrame([(f,) for f in new_files | rate_files], "src_file string")
+        marks = marks.select(*[F.lit(None).cast(kind).alias(c) for c, kind in txns.select(*LINK_FIELDS).dtypes], "src_file")
+        rows = txns.where(no_id | system).select(*LINK_FIELDS, "src_file").distinct()
+        self.write_table(rows.unionByName(marks).repartition("src_file"), record, overwrite=False)
+        return added
+
     # ----------------------------------------------------------------- import
     def import_files(
         self,
@@ -378,13 +452,13 @@ class Warehouse:
         load_dt: dt.datetime | str | None = None,
         load_src: str = DEFAULT_LOAD_SRC,
     ) -> list[tuple[str, int]]:
-        """Import one delivery: stage its files, load the vault, publish the mart view.
+        """Import one delivery: stage its files, load what changed into the vault, publish the mart view.
 
         Returns the rows added per table. Any failure propagates and stops the
         import; importing the same delivery again completes it.
         """
         staged = self.stage_files(files)
-        loaded = self.load_vault(load_dt, load_src)
+        loaded = self.load_changes(load_dt, load_src)
         self.publish_metrics_view()
         return [*staged.items(), *loaded]
 

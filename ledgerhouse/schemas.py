@@ -146,6 +146,12 @@ DAILY_TOTALS_COLUMNS = ["date_update", "currency_code", "amount_sum", "row_count
 DAILY_USA_CURRENCIES_DDL = "currency_code STRING, date_update DATE"
 DAILY_USA_CURRENCIES_COLUMNS = ["currency_code", "date_update"]
 
+# What each loaded file can still add to later loads of the link; one row without accounts marks the file itself.
+LOADED_FILES_DDL = (
+    "operation_id STRING, account_number_from BIGINT, account_number_to BIGINT, currency_code STRING, src_file STRING"
+)
+LINK_FIELDS = ["operation_id", "account_number_from", "account_number_to", "currency_code"]
+
 # Load order of the vault: each loader may read the tables loaded before it.
 VAULT_LOAD_ORDER = ["h_currency", "s_currency_history", "h_accounts", "l_transactions", "s_transaction_details"]
 

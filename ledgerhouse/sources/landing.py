@@ -143,8 +143,8 @@ def _currency_typed(f: list[Column]) -> dict[str, Column]:
 def _currency_reason(n: Column, f: list[Column]) -> Column:
     """First failed rule of a rate line.
 
-    Codes may be empty (NULL); a quote needs a real day and a rate that fits
-    DECIMAL(10,6), rounded half up beyond the sixth decimal.
+    Any field may be empty (NULL). A day that is there must be a real one, a rate
+    must fit DECIMAL(10,6), rounded half up beyond the sixth decimal.
     """
     limits = VARCHAR_LIMITS["currencies"]
     return _first_failure(
@@ -152,8 +152,8 @@ def _currency_reason(n: Column, f: list[Column]) -> Column:
             ("field_count", n != len(CURRENCY_FILE_COLUMNS)),
             ("currency_code", _longer_than(f[0], limits["currency_code"])),
             ("currency_code_with", _longer_than(f[1], limits["currency_code_with"])),
-            ("date_update", F.col("rate_date_update").isNull()),
-            ("currency_with_div", F.col("currency_with_div").isNull()),
+            ("date_update", _bad_cast(f[2], F.col("rate_date_update"))),
+            ("currency_with_div", _bad_cast(f[3], F.col("currency_with_div"))),
         ]
     )
 

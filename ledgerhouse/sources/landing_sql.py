@@ -56,8 +56,8 @@ lines AS (
         WHEN n <> 4 THEN 'field_count'
         WHEN length(f1) > 3 THEN 'currency_code'
         WHEN length(f2) > 3 THEN 'currency_code_with'
-        WHEN r_date IS NULL THEN 'date_update'
-        WHEN r_rate IS NULL THEN 'currency_with_div'
+        WHEN f3 IS NOT NULL AND r_date IS NULL THEN 'date_update'
+        WHEN f4 IS NOT NULL AND r_rate IS NULL THEN 'currency_with_div'
       END
       ELSE 'unknown_file'
     END AS reason,

@@ -40,6 +40,7 @@ def stage_increment(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
         files = [row.src_file for row in judged.select("src_file").distinct().collect()]
         rates = _unseen(landing.accepted_currencies(judged), warehouse.currencies(), "src_line", files)
         txns = _unseen(landing.accepted_transactions(judged), warehouse.transactions(), "src_line", files)
+        warehouse.forget_loaded(files)
         rejects = _unseen(landing.rejected_lines(judged), warehouse.rejects(), "line_no", files)
         return {
             "staging_currencies": warehouse.stage_currencies(

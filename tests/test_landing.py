@@ -54,11 +54,13 @@ CASES = [
     (RATES, 3, "978,840,2022-11-03,1,07", "field_count"),
     (RATES, 4, "978;840;2022-11-03;1.07", "field_count"),
     (RATES, 5, "826,840,03/11/2022,1.240000", "date_update"),
-    (RATES, 6, "356,840,2022-11-04,", "currency_with_div"),
+    (RATES, 6, "356,840,2022-11-04,", None),
     (RATES, 7, "124,840,2022-11-04,12345.1234567", "currency_with_div"),
     (RATES, 8, "124,840,2022-11-04,1234.0000005", None),
     (RATES, 9, "1240,840,2022-11-04,1.5", "currency_code"),
     (RATES, 10, "124,840,2022-11-04,1.5\r", None),
+    (RATES, 11, "124,840,,1.5", None),
+    (RATES, 12, ",,,", None),
     ("drop_001/notes.txt", 1, "hello", "unknown_file"),
     ("drop_001/notes.txt", 2, "", ""),
 ]
@@ -99,6 +101,7 @@ def test_typed_values(spark):
     assert rates[2].date_update == dt.date(2022, 11, 3)
     assert rates[8].currency_with_div == decimal.Decimal("1234.000001")
     assert rates[10].currency_with_div == decimal.Decimal("1.5")
+    assert rates[6].currency_with_div is None and rates[11].date_update is None and rates[12][2:] == (None,) * 4
 
 
 def test_report_law(spark):
