@@ -15,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators import mart, profiles, quality, turnover, vault
+from ledgerhouse.operators import mart, patterns, profiles, quality, turnover, vault
+from ledgerhouse.operators.cross_rates import cross_rates
 from ledgerhouse.plans.refresh import DailyMartStore
+from ledgerhouse.plans.summaries import DailySummaries
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.schemas import TRANSACTION_COLUMNS
 from ledgerhouse.session import run_folder
@@ -30,6 +32,7 @@ IMPORT_LOAD_DT = "2022-11-07 00:00:00"
 FOLLOW_UP_LOAD_DT = "2022-11-08 00:00:00"
 EXPLICIT_BASE = "978"
 DASHBOARD_WEEK = ("2022-10-10", "2022-10-16")
+REPORT_MONTH = ("2022-10-01", "2022-10-31")
 BATCH_FILES = range(1, 11)
 # Argument order of the vault audits.
 _AUDIT_ORDER = ["h_accounts", "h_currency", "l_transactions", "s_transaction_details", "s_currency_history"]
@@ -462,6 +465,44 @@ def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnover.account_turnover(_operations(spark, data_dir, "account_turnover"))
 
 
+def operation_status_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the transaction satellite; operations in each status at the end of every day of the month."""
+    return turnover.status_counts(sat_transaction_details(spark, data_dir), *REPORT_MONTH)
+
+
+def likely_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vault; completed payments that were probably made twice."""
+    return patterns.double_payments(_operations(spark, data_dir, "likely_double_payments"))
+
+
+def money_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vault; money that returns to its sender within a day through up to three other accounts."""
+    return patterns.returning_money(_operations(spark, data_dir, "money_returning"))
+
+
+def _summaries(spark: SparkSession, data_dir: str, label: str) -> DailySummaries:
+    wh = new_warehouse(spark, label)
+    wh.stage_transactions(tables.payments(spark, data_dir))
+    summaries = DailySummaries(wh)
+    summaries.refresh()
+    return summaries
+
+
+def senders_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct senders of each week and month per currency, from stored daily summaries."""
+    return _summaries(spark, data_dir, "senders_over_period").senders()
+
+
+def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 99th percentile of amounts of each week and month per currency, from stored daily summaries."""
+    return _summaries(spark, data_dir, "amount_quantiles").amounts()
+
+
+def rates_through_third_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rate for every pair of currencies that quotes of the day connect."""
+    return cross_rates(tables.rates(spark, data_dir))
+
+
 def streaming_hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account hub kept from a stream of payment rows, run twice (restart)."""
     wh = new_warehouse(spark, "streaming_hub_accounts")

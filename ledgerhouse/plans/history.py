@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.plans.warehouse import Warehouse, among
 from ledgerhouse.schemas import SYSTEM_ACCOUNT
+from ledgerhouse.session import stored
 
 EVENTS = "detail_events"
 DETAILS = ["operation_id", "status", "transaction_type", "amount", "country", "transaction_dt"]
@@ -41,7 +42,7 @@ class DetailHistory:
 
     def of_files(self, files: Iterable[str]) -> DataFrame:
         """Details that staging now holds of ``files``, stored so that they outlast a new version of the files."""
-        return self.warehouse.stored(self.staged(among("src_file", files)), "details_of_files")
+        return stored(self.staged(among("src_file", files)), "details_of_files")
 
     def _note(self, rows: DataFrame, moment: int, held: bool) -> None:
         events = rows.select(*DETAILS, F.lit(moment).alias("moment"), F.lit(held).alias("held"), "transaction_date")
@@ -57,11 +58,11 @@ class DetailHistory:
         Only these files and the days of details that came or went are read.
         """
         after = self.of_files(files)
-        gone, new = (self.warehouse.stored(a.subtract(b), "details") for a, b in ((before, after), (after, before)))
+        gone, new = (stored(a.subtract(b), "details") for a, b in ((before, after), (after, before)))
         days = lambda rows: among("transaction_date", [r[0] for r in rows.select("transaction_date").distinct().collect()])
         # A detail stays as long as another file has it, and is no news if one had it before.
-        closed = self.warehouse.stored(gone.subtract(self.staged(days(gone))), "details")
-        opened = self.warehouse.stored(new.subtract(self.held(days(new))), "details")
+        closed = stored(gone.subtract(self.staged(days(gone))), "details")
+        opened = stored(new.subtract(self.held(days(new))), "details")
         self._note(closed, moment, False)
         self._note(opened, moment, True)
 

@@ -24,7 +24,6 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import urllib.parse
-import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
@@ -207,12 +206,6 @@ class Warehouse:
     def vault(self, table: str) -> DataFrame:
         return self._read(self.vault_table(table))
 
-    def stored(self, rows: DataFrame, label: str) -> DataFrame:
-        """``rows`` as they are now, kept under the warehouse's folder whatever happens to the tables they come from."""
-        path = f"{self.root}/steps/{label}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
     # ----------------------------------------------------------------- writes
     def write_table(self, rows: DataFrame, table: str, overwrite: bool) -> int:
         """Insert ``rows`` (in table column order); returns the rows written.

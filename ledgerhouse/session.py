@@ -6,7 +6,7 @@ import contextlib
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a warehouse session benefits from; applied by :func:`build_session`.
 RECOMMENDED_CONF = {
@@ -65,6 +65,16 @@ def run_folder(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{shared_folder(spark)}/ledgerhouse/{label}-{token}", f"lh_{label}_{token}"
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as they are now, kept in the shared folder and read back.
+
+    What follows doesn't compute them again, whatever happens to executors or to the tables behind them.
+    """
+    path, _ = run_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Temporarily set a session setting, restoring the previous value."""
