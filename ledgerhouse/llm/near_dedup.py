@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -42,8 +41,7 @@ def band_count(percent: int) -> int:
     return 1 if percent >= 100 else math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** ROWS)))
 
 
-@cache
-def _hashes(count: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Factors and shifts of ``count`` hash functions."""
     random = np.random.default_rng(20)
     factors = random.integers(1, 1 << 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -56,15 +54,15 @@ def shingle_set(text: bytes | None) -> np.ndarray:
     return np.unique(shingle_hashes(words, min(SHINGLE, len(words)))) if words else np.empty(0, np.uint64)
 
 
-def registers(shingles: np.ndarray, count: int) -> np.ndarray:
-    """The SetSketch, of ``count`` registers, of a set that is not empty.
+def registers(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The SetSketch of a set that is not empty, with one register for each of the hash ``functions``.
 
     For each register every element draws an exponential value from its hash;
     the least of them is kept on a truncated exponential scale. The sketch of a
     union is the larger register of each pair.
     """
-    factors, shifts = _hashes(count)
-    least = np.full(count, np.iinfo(np.uint64).max)
+    factors, shifts = functions
+    least = np.full(len(factors), np.iinfo(np.uint64).max)
     for part in np.array_split(shingles, 1 + len(shingles) // 4096):
         least = np.minimum(least, (part * factors[:, None] + shifts[:, None]).min(axis=1))
     values = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64) / RATE
@@ -135,14 +133,14 @@ def links(
 
 def _sketched(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit key of the shingle set, band keys and registers of each document."""
-    count = band_count(percent) * ROWS
+    functions = hash_functions(band_count(percent) * ROWS)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, names, keys, sketches = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py())
-                registered = registers(shingles, count) if len(shingles) else None
+                registered = registers(shingles, functions) if len(shingles) else None
                 sizes.append(len(shingles))
                 names.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 keys.append(band_keys(registered).view(np.int64) if len(shingles) else None)
@@ -171,21 +169,22 @@ def _linked(rows: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("task").applyInPandas(compare, "a bigint, b bigint")
 
 
-def _compared(near: DataFrame, percent: int) -> DataFrame:
+def _compared(near: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
     """All links (a, b) that join similar texts of ``near`` (area, id, n_shingles, sketch, text).
 
     Small areas share tasks. A large one is dealt out over several, each with
     the same few pivots, through which groups of different tasks find each
-    other. What is then outside the area's largest group is compared, in blocks,
-    with the whole area; a link between two groups always has such an end.
+    other. Then ``bands`` (band, id) tell which groups may still have a link: of texts that
+    share a band, those outside its largest group are compared, in blocks, with all
+    others. So boilerplate that chains many texts into one area doesn't make all of them meet.
     """
     sizes = near.groupBy("area").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"))
-    tasks = F.ceil(F.greatest(F.col("texts") / TASK_TEXTS, F.col("shingles") / TASK_SHINGLES))
-    sizes = saved(sizes.withColumn("tasks", tasks), "area_sizes")
-    bins = 1 + (sizes.agg(F.sum("shingles")).first()[0] or 0) // TASK_SHINGLES
-    dealt = near.join(sizes.select("area", "tasks"), "area").withColumn("part", F.col("id"))
+    load = F.greatest(F.col("texts") / TASK_TEXTS, F.col("shingles") / TASK_SHINGLES)
+    sizes = saved(sizes.withColumn("tasks", F.ceil(load)), "area_sizes")
+    bins = 1 + int(sizes.where("tasks = 1").agg(F.sum(load)).first()[0] or 0)
+    dealt = near.join(sizes.select("area", "texts", "tasks"), "area").withColumn("part", F.col("id"))
     small = dealt.where("tasks = 1").withColumn("task", F.concat_ws("/", F.lit("s"), F.pmod(F.xxhash64("area"), F.lit(bins))))
-    pivot = F.pmod(F.xxhash64("id", F.lit(1)), F.col("tasks") * TASK_TEXTS) < PIVOTS * F.col("tasks")
+    pivot = F.pmod(F.xxhash64("id", F.lit(1)), F.col("texts")) < PIVOTS
     own = F.pmod(F.xxhash64("id"), F.col("tasks"))
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)
     large = dealt.where("tasks > 1")
@@ -195,29 +194,28 @@ def _compared(near: DataFrame, percent: int) -> DataFrame:
     if not sizes.where("tasks > 1").head(1):
         return found
 
-    groups = components(found)
-    members = saved(
-        large.drop("part")
-        .select("area", "id", "tasks")
-        .join(groups, F.col("id") == F.col("node"), "left")
-        .select("area", "id", "tasks", F.coalesce("component", "id").alias("part")),
-        "large_areas",
-    )
+    parts = large.select("id").join(components(found), F.col("id") == F.col("node"), "left")
+    shared = saved(bands.join(parts.select("id", F.coalesce("component", "id").alias("part")), "id"), "bands_of_large_areas")
+    # Most bands only hold texts that are linked by now.
+    open_bands = shared.groupBy(F.col("band").alias("area")).agg(F.count("*").alias("texts"), F.min("part").alias("one"), F.max("part").alias("other"))
+    open_bands = open_bands.where("one <> other").select("area", F.ceil(F.col("texts") / TASK_TEXTS).alias("tasks"))
+    members = saved(shared.withColumnRenamed("band", "area").join(open_bands, "area"), "open_bands")
+    bins = 1 + members.where("tasks = 1").count() // TASK_TEXTS
     largest = members.groupBy("area", "part").agg(F.count("*").alias("n")).groupBy("area").agg(F.max_by("part", "n").alias("main"))
     outside = members.join(largest, "area").where("part <> main").select("area", "id", "part", "tasks")
     blocks = outside.groupBy("area").agg(F.ceil(F.count("*") / TASK_TEXTS).alias("blocks"))
     outside = saved(outside.join(blocks, "area"), "outside_main_group")
     block = F.pmod(F.xxhash64("id", F.lit(2)), F.col("blocks"))
-    asking = outside.select("area", "id", "part", block.alias("block"), F.explode(everywhere).alias("slice"), F.lit(True).alias("asks"))
-    asked = (
-        members.join(outside.select("area", "blocks").distinct(), "area")
-        .select("area", "id", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), own.alias("slice"), F.lit(False).alias("asks"))
+    asking = outside.select("area", "id", "part", "tasks", block.alias("block"), F.explode(everywhere).alias("slice"), F.lit(True).alias("asks"))
+    asked = members.join(outside.select("area", "blocks").distinct(), "area").select(
+        "area", "id", "part", "tasks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), own.alias("slice"), F.lit(False).alias("asks")
     )
     # A text that asks in the task in which it is also asked is there once.
-    placed = asking.unionAll(asked).groupBy("area", "id", "part", "block", "slice").agg(F.max("asks").alias("asks"))
-    again = placed.join(near.select("id", "n_shingles", "sketch", "text"), "id")
-    rest = _linked(again.withColumn("task", F.concat_ws("/", "area", "block", "slice")), percent)
-    return found.unionAll(saved(rest, "links"))
+    placed = asking.unionAll(asked).groupBy("area", "id", "part", "tasks", "block", "slice").agg(F.max("asks").alias("asks"))
+    packed = F.concat_ws("/", F.lit("s"), F.pmod(F.xxhash64("area"), F.lit(bins)))
+    task = F.when(F.col("tasks") == 1, packed).otherwise(F.concat_ws("/", "area", "block", "slice"))
+    again = placed.withColumn("task", task).join(near.select("id", "n_shingles", "sketch", "text"), "id")
+    return found.unionAll(saved(_linked(again, percent), "links"))
 
 
 def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -235,12 +233,14 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     classes = saved(filled.groupBy("set_key").agg(first).select("set_key", "first.*"), "distinct_sets")
     members = classes.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
     heads = members.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b")
-    areas = saved(components(members.join(saved(heads, "shared_bands"), "band").select("a", "b")), "areas")
+    shared = saved(members.join(saved(heads, "shared_bands"), "band"), "band_members")
+    areas = saved(components(shared.select("a", "b")), "areas")
     near = areas.select(F.col("component").alias("area"), F.col("node").alias("id"))
     near = near.join(classes.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("binary").alias("text"))
     _, texts = split_rows(texts, "id", areas.select("node"))
-    groups = components(_compared(saved(texts.join(near, "id").dropDuplicates(["id"]), "near_texts"), percent))
+    texts = saved(texts.join(near, "id").dropDuplicates(["id"]), "near_texts")
+    groups = components(_compared(texts, shared.select("band", F.col("a").alias("id")), percent))
     named = classes.join(groups, F.col("doc_id") == F.col("node"), "left")
     named = saved(named.select("set_key", F.coalesce("component", "doc_id").alias("component_id")), "set_groups")
     return sketched.join(named, "set_key", "left").select(

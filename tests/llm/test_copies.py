@@ -1,10 +1,13 @@
 """Deduplication and decontamination against brute force on small rows."""
 
 import random
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 import corpus_pipeline
 from ledgerhouse.llm import decontaminate, exact_dedup, line_dedup, near_dedup
@@ -63,12 +66,17 @@ def varied(seed, size, changes):
     return " ".join(words)
 
 
+def shingles(text):
+    words = (text or "").lower().split()
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
 @pytest.mark.parametrize("texts_per_task", [1000, 6])
 def test_near_copies_match_brute_force(spark, monkeypatch, texts_per_task):
     monkeypatch.setattr(near_dedup, "TASK_TEXTS", texts_per_task)
     monkeypatch.setattr(near_dedup, "PIVOTS", 2)
     texts = [varied(s, 150, c) for s in range(4) for c in range(9)] + ["One two", "one TWO", None, "", " \n", "a b c d e f"]
-    sets = [set(near_dedup.shingle_set((t or "").encode()).tolist()) for t in texts]
+    sets = [shingles(t) for t in texts]
     near = defaultdict(set)
     for i, a in enumerate(sets):
         for j, b in enumerate(sets):
@@ -83,10 +91,41 @@ def test_near_copies_match_brute_force(spark, monkeypatch, texts_per_task):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in got if got[i][1] == i) and len(kept.columns) == 5
 
 
+def test_boilerplate_does_not_make_all_texts_meet(spark, monkeypatch):
+    """Texts that share a template but aren't near copies are each compared in a few tasks, however many there are."""
+    monkeypatch.setattr(near_dedup, "TASK_TEXTS", 40)
+    monkeypatch.setattr(near_dedup, "PIVOTS", 2)
+    compare, work = near_dedup._linked, []
+
+    def counted(rows, percent):
+        work.append(rows.count())
+        return compare(rows, percent)
+
+    monkeypatch.setattr(near_dedup, "_linked", counted)
+    template = " ".join(f"t{i}" for i in range(45))
+    texts = [f"{template} " + " ".join(f"w{i}_{j}" for j in range(55)) for i in range(900)]
+    assert near_dedup.near_copies(table(spark, texts)).where("doc_id <> component_id").count() == 0
+    assert len(work) == 2 and sum(work) < 4 * len(texts)
+
+
+def test_empty_and_repeated_rows_have_their_groups(spark):
+    assert near_dedup.near_copies(table(spark, []).limit(0)).collect() == []
+    long = " ".join(f"w{i}" for i in range(30_000))
+    twice = table(spark, [long, long + " more"]).unionAll(table(spark, [long]))
+    assert sorted(tuple(r) for r in near_dedup.near_copies(twice).collect()) == [(0, 29_996, 0), (0, 29_996, 0), (1, 29_997, 0)]
+
+
+def test_functions_load_where_the_package_is_missing():
+    sent = cloudpickle.dumps((near_dedup.shingle_set, near_dedup.registers, near_dedup.hash_functions))
+    code = "import sys, pickle; a, b, c = pickle.loads(sys.stdin.buffer.read()); print(len(b(a(b'a b c'), c(5))))"
+    got = subprocess.run([sys.executable, "-I", "-c", code], input=sent, capture_output=True, cwd="/", check=False)
+    assert got.stdout.strip() == b"5", got.stderr.decode()
+
+
 def test_pipeline_drops_copies_from_four_fifths_on(spark):
     words = [f"w{i}" for i in range(104)]
     texts = [" ".join(words), " ".join(words[:93] + ["new"] * 11), " ".join(["other"] * 19 + words[19:])]
-    sets = [set(near_dedup.shingle_set(t.encode()).tolist()) for t in texts]
+    sets = [shingles(t) for t in texts]
     shares = [len(sets[0] & s) / len(sets[0] | s) for s in sets[1:]]
     assert 0.80 <= shares[0] < 0.85 and shares[1] < 0.80
     kept = corpus_pipeline.drop_near_copies(spark, table(spark, texts), "")
