@@ -27,7 +27,8 @@ from ledgerhouse.llm.encoding import WORD, Encoder, byte_alphabet, tokenizer_fil
 from ledgerhouse.llm.tables import read_corpus, saved
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
-BLOCK = 3_000_000  # bytes of text that share a list of pairs
+BLOCK = 1_000_000  # bytes of text that share a list of pairs
+KEPT = 100_000  # words whose ids are looked up again in later blocks
 _SPACE = "▁"  # how pieces write a space
 
 
@@ -74,7 +75,7 @@ class Aligner:
     """A byte-level tokenizer A beside a piece tokenizer B."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        self.a = Encoder(byte_level, plain=True)
+        self.a = Encoder(byte_level, plain=True, kept=KEPT)
         self.b = SentencePieceProcessor(model_proto=pieces)
         value = {char: byte for byte, char in enumerate(byte_alphabet())}
         self.a_bytes = [b""] * self.a.tokenizer.get_vocab_size()

@@ -15,7 +15,7 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
-KEPT, LONG = 400_000, 64  # words kept for lookup, and the longest that is kept
+KEPT, LONG = 400_000, 64  # words kept for lookup (about 200 bytes each), and the longest that is kept
 # A word with the white space before it. It ends before a space or line feed that follows a visible character.
 WORD = re.compile(r"(?:\A|[ \n])\s*\S*(?:[^\S \n]\s*\S*)*")
 
@@ -39,8 +39,9 @@ class Encoder(dict):
     ``plain``. Tokenizers that change texts first or cut words differently encode whole texts.
     """
 
-    def __init__(self, file: bytes, plain: bool = False):
+    def __init__(self, file: bytes, plain: bool = False, kept: int = KEPT):
         super().__init__()
+        self.kept = kept
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self.tokenizer = Tokenizer.from_str(file.decode())
         self.tokenizer.encode_special_tokens = plain
@@ -71,7 +72,7 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self._ids(word) if word else b""
         if len(word) <= LONG:
-            if len(self) >= KEPT:
+            if len(self) >= self.kept:
                 self.clear()
             self[word] = ids
         return ids
