@@ -26,11 +26,15 @@ from ledgerhouse.sources import landing as lines
 from ledgerhouse.sources import tables
 from ledgerhouse.streaming.hubs import start_account_hub
 from ledgerhouse.streaming.ingest import start_landing_ingest
+from ledgerhouse.streaming.live_rates import VALUED_SCHEMA, start_live_valuation
+from ledgerhouse.streaming.stuck import start_stuck_watch
+from ledgerhouse.streaming.stuck import stuck_operations as reported_operations
 from ledgerhouse.streaming.totals import start_daily_totals
 
 IMPORT_LOAD_DT = "2022-11-07 00:00:00"
 FOLLOW_UP_LOAD_DT = "2022-11-08 00:00:00"
 EXPLICIT_BASE = "978"
+LIVE_BASE = "840"
 DASHBOARD_WEEK = ("2022-10-10", "2022-10-16")
 REPORT_MONTH = ("2022-10-01", "2022-10-31")
 BATCH_FILES = range(1, 11)
@@ -513,3 +517,21 @@ def streaming_hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.refresh()
     return wh.vault("h_accounts")
 
+
+def stuck_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operations without a final status a day after their first row, watched from a stream, run twice (restart)."""
+    wh = new_warehouse(spark, "stuck_operations")
+    for _ in range(2):
+        start_stuck_watch(
+            spark, tables.stream_path(data_dir, tables.PAYMENTS), wh, f"{wh.root}/checkpoints/stuck"
+        ).awaitTermination()
+    return reported_operations(wh)
+
+
+def payments_with_live_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments at the quote of their own day, from streams of payments and of quotes, run twice (restart)."""
+    root, _ = run_folder(spark, "payments_with_live_rate")
+    payments, quotes = (tables.stream_path(data_dir, name) for name in (tables.PAYMENTS, tables.RATES))
+    for _ in range(2):
+        start_live_valuation(spark, payments, quotes, f"{root}/valued", f"{root}/checkpoint", LIVE_BASE).awaitTermination()
+    return spark.read.schema(VALUED_SCHEMA).parquet(f"{root}/valued")

@@ -22,6 +22,11 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# Setting for streams whose state grows with the data: each executor keeps its part on disk.
+STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 
 # Starting points for a large cluster (tens of TB of staging). Adaptive
 # execution coalesces the many initial shuffle partitions down to the advisory

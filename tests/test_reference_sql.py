@@ -8,6 +8,7 @@ from ledgerhouse import jobs
 from ledgerhouse.operators import mart_sql, quality_sql, turnover_sql, vault_sql
 from ledgerhouse.plans import warehouse_sql
 from ledgerhouse.sources import landing_sql
+from ledgerhouse.streaming import watch_sql
 from tests.compare import diff, duck_connection
 from tests.conftest import data_root
 
@@ -40,6 +41,8 @@ CASES = {
     "daily_currency_aggregates": (jobs.daily_currency_aggregates, mart_sql.DAILY_CURRENCY_AGGREGATES_SQL),
     "unrated_currencies": (jobs.unrated_currencies, mart_sql.UNRATED_CURRENCIES_SQL),
     "streaming_daily_totals": (jobs.streaming_daily_totals, mart_sql.STREAMING_DAILY_TOTALS_SQL),
+    "stuck_operations": (jobs.stuck_operations, watch_sql.STUCK_OPERATIONS_SQL),
+    "payments_with_live_rate": (jobs.payments_with_live_rate, watch_sql.PAYMENTS_WITH_LIVE_RATE_SQL),
     "hash_keys": (jobs.hash_keys, vault_sql.HASH_KEYS_SQL),
     "hub_currency": (jobs.hub_currency, vault_sql.HUB_CURRENCY_SQL),
     "hub_accounts": (jobs.hub_accounts, vault_sql.HUB_ACCOUNTS_SQL),
