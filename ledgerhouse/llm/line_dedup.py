@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.screening import partly_joined
+from ledgerhouse.llm.spans import bound
 from ledgerhouse.llm.tables import read_corpus, saved
 
 WINDOW = 3  # lines
@@ -28,8 +29,17 @@ def _windows(text: Column) -> Column:
         found = F.when(F.size(lines) >= n, F.transform(starts, passage))
         return F.coalesce(F.filter(found, lambda p: p.isNotNull()), F.array())
 
-    # The lines are bound to a variable: written into each key, the text would be split for each.
-    return F.transform(F.array(F.split(text, "\n")), lambda lines: F.concat(*[passages(lines, n) for n in range(1, WINDOW + 1)]))[0]
+    return bound(F.split(text, "\n"), lambda lines: F.concat(*[passages(lines, n) for n in range(1, WINDOW + 1)]))
+
+
+def _without_lines(text: Column, gone: Column) -> Column:
+    """``text`` without the lines at the positions ``gone``."""
+
+    def kept(lines: Column) -> Column:
+        positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(positions, lambda at: F.get(lines, at)), "\n")
+
+    return bound(F.split(text, "\n"), kept)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -61,7 +71,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; adds ``removed_lines`` (positions from 0).
 
     A passage is three or more consecutive lines, or one or two of together over
-    50 words, compared byte by byte. A NULL or empty text and a row without
+    50 words, compared by 128-bit hashes. A NULL or empty text and a row without
     doc_id stay whole. Rows that repeat a doc_id and text are one document and
     don't count as repeats of each other. A column called removed_lines is
     replaced.
@@ -69,8 +79,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     removed = repeated_lines(docs.select("doc_id", "text").where("doc_id is not null")).toDF("_id", "_lines")
     joined = partly_joined(docs.drop("removed_lines"), "doc_id", saved(removed, "removed_lines"))
     gone = F.coalesce("_lines", F.array().cast("array<int>"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), F.col("_lines")))
     return joined.withColumn("text", text).withColumn("removed_lines", gone).drop("_lines")
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.spans import found
+from ledgerhouse.llm.spans import apart, found
 from ledgerhouse.llm.tables import read_corpus, saved
 
 # Kinds in the order in which spans of one start are listed. The first three
@@ -74,8 +74,7 @@ def scan(docs: DataFrame, reach: int = 200) -> DataFrame:
     weak = F.concat(spans[IDENTIFIER], spans[KEY], spans[ENDPOINT])
     scanned = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), base.alias("base"), weak.alias("weak"))
     # A weak candidate inside a base span is that secret, not a part of another.
-    apart = lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"]))
-    scanned = saved(scanned.withColumn("weak", F.filter("weak", apart)), "secret_spans")
+    scanned = saved(scanned.withColumn("weak", apart(F.col("weak"), F.col("base"))), "secret_spans")
 
     parts = scanned.where(F.size("weak") > 0).select("row", F.explode(F.concat("base", "weak")).alias("span"))
     of = lambda *kinds: parts.where(F.col("span.kind").isin(*kinds))
