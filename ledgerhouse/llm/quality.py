@@ -115,7 +115,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """A model learned from ``docs`` without labels.
 
     The votes on all texts are counted; about ``sample`` documents, chosen by a
-    hash of doc_id, train the linear model. An empty table gives a model that
+    hash of doc_id and text, train the linear model. An empty table gives a model that
     calls every text good.
     """
 
@@ -137,7 +137,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> QualityModel:
             yield pd.DataFrame({"label": labels, "features": rows})
 
     one_in = max(1, round(total.sum() / sample))
-    chosen = _texts(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0))
+    chosen = _texts(docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0))
     rows = chosen.mapInPandas(describe, "label double, features binary").toPandas()
     features = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(len(rows), FEATURES)
     return QualityModel(fit_weights(features.astype(float), rows["label"].to_numpy()))
