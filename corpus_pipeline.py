@@ -13,7 +13,7 @@ from ledgerhouse.llm.mixing import mixed
 from ledgerhouse.llm.near_dedup import without_near_copies
 from ledgerhouse.llm.quality import good_documents
 from ledgerhouse.llm.sharding import shard_rows
-from ledgerhouse.llm.tables import read_corpus, saved
+from ledgerhouse.llm.tables import drop_saved, read_corpus, saved, saved_folders
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,8 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the table ``documents`` of ``folder``."""
-    docs = read_corpus(spark, folder, "documents")
+    """All stages over the table ``documents`` of ``folder``.
+
+    Once a stage's result is stored, its input and its own intermediate tables
+    are deleted. What the last stage reads stays, as its result is still to be computed.
+    """
+    docs, before = read_corpus(spark, folder, "documents"), []
     for name, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, folder), f"after_{name}")
+        with saved_folders() as written:
+            docs = saved(stage(spark, docs, folder), f"after_{name}")
+        *own, result = written
+        drop_saved(spark, before + own)
+        before = [result]
     return STAGES[-1][1](spark, docs, folder)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.session import run_folder
 
+_written: ContextVar[list[str] | None] = ContextVar("_written", default=None)
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -23,9 +29,29 @@ def saved(rows: DataFrame, label: str) -> DataFrame:
     """
     path, _ = run_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def saved_folders() -> Iterator[list[str]]:
+    """Lists the folders that :func:`saved` writes within the block, in order."""
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        yield written
+    finally:
+        _written.reset(token)
+
+
+def drop_saved(spark: SparkSession, folders: list[str]) -> None:
+    """Delete ``folders`` listed by :func:`saved_folders`; nothing may read them afterwards."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is."""
     return F.translate(text, UPPER, LOWER)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerhouse.llm import mixing, ordering, quality, sharding
-from ledgerhouse.llm.tables import read_corpus
+from ledgerhouse.llm.tables import drop_saved, read_corpus, saved, saved_folders
 
 
 @pytest.mark.parametrize("size", [1, 2, 7, 1000, 10_007])
@@ -53,6 +53,19 @@ def test_quality_of_odd_rows(spark):
     assert quality.good_documents(docs.limit(0)).count() == 0
 
 
+@pytest.fixture()
+def corpus(spark, scratch_dir):
+    """Writes rows (doc_id, text, source) and benchmark passages as the tables the pipeline reads."""
+
+    def write(rows, passages):
+        spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+        items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+        items.write.parquet(f"{scratch_dir}/benchmark.parquet")
+        return scratch_dir
+
+    return write
+
+
 def test_pipeline_passes_on_whole_documents(spark, small_dir):
     docs = read_corpus(spark, small_dir, "documents")
     out = corpus_pipeline.run(spark, small_dir)
@@ -60,3 +73,28 @@ def test_pipeline_passes_on_whole_documents(spark, small_dir):
     texts = {r.doc_id: r.text for r in docs.collect()}
     rows = out.collect()
     assert len(rows) > len(texts) / 2 and all(texts[r.doc_id] == r.text for r in rows)
+
+
+def test_pipeline_drops_copies_and_benchmark_passages(spark, small_dir, corpus):
+    good = read_corpus(spark, small_dir, "labels").where("quality = 1")
+    texts = read_corpus(spark, small_dir, "documents").join(good, "doc_id").where("length(text) > 2000").orderBy("doc_id")
+    one, two, three = (r.text for r in texts.limit(3).collect())
+    passage = " ".join(three.split()[40:60])
+    folder = corpus([(1, one, "a"), (2, one + " end", "b"), (3, two, "a"), (4, three, None), (5, None, "a"), (6, "", "b")], [passage, None])
+    with saved_folders() as written:
+        kept = {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()}
+    assert kept <= {1, 3} and kept
+    assert written  # the last stage's own tables
+
+
+def test_pipeline_of_no_documents(spark, corpus):
+    assert corpus_pipeline.run(spark, corpus([], [])).count() == 0
+
+
+def test_deleted_tables_are_those_written_in_the_block(spark):
+    before = saved(spark.range(3), "kept")
+    with saved_folders() as written:
+        saved(spark.range(4), "dropped")
+    drop_saved(spark, written)
+    assert len(written) == 1 and not os.path.exists(written[0].removeprefix("file:"))
+    assert before.count() == 3
