@@ -7,6 +7,8 @@ and who has the key can turn them back.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 PRIVATE = "|".join([EMAIL, PHONE, ADDRESS, DATE, SOCIAL, CARD])
 
+KEY_SETTING = "spark.ledgerhouse.pseudonymKey"
+PUBLIC_KEY = "corpus"  # for trials only
+
 _DAYS = 73_049  # 1900-01-01 to 2099-12-31
 _ALPHABETS = [("0", "9", 10), ("a", "z", 26), ("A", "Z", 26)]
 
@@ -127,8 +132,20 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("text", replaced(F.col("text"), PRIVATE, lambda value: _private(value, key)))
 
 
+def job_key(spark: SparkSession) -> str:
+    """The secret key of the session's setting :data:`KEY_SETTING`.
+
+    Without it a key that everybody can read here is used, with a warning: such
+    pseudonyms keep equal values linked, but can be turned back.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} isn't set: pseudonyms under the public key can be turned back", stacklevel=2)
+    return key or PUBLIC_KEY
+
+
 def documents_without_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms in place of personal data, and the number of values looked at."""
     docs = read_corpus(spark, folder, "documents")
     values = F.coalesce(F.regexp_count("text", F.lit(PRIVATE)), F.lit(0)).cast("long")
-    return pseudonymised(docs.withColumn("n_values", values), key="corpus").select("doc_id", "text", "n_values")
+    return pseudonymised(docs.withColumn("n_values", values), job_key(spark)).select("doc_id", "text", "n_values")
