@@ -28,6 +28,7 @@ from ledgerhouse.llm.tables import read_corpus, saved
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BLOCK = 1_000_000  # bytes of text that share a list of pairs
+BLOCKS_AT_ONCE = 8  # what a task holds in memory; a block takes a few megabytes
 KEPT = 100_000  # words whose ids are looked up again in later blocks
 _SPACE = "▁"  # how pieces write a space
 
@@ -191,7 +192,7 @@ def aligned_documents(docs: DataFrame, byte_level: bytes, pieces: bytes) -> Data
     then ``groups_sha256``. Texts that are NULL or empty, or that a tokenizer changes, have no
     tokens: zeros and an empty text.
     """
-    blocks = saved(_blocks(docs, byte_level, pieces), "aligned_blocks")
+    blocks = saved(_blocks(docs, byte_level, pieces), "aligned_blocks", BLOCKS_AT_ONCE)
     linked = blocks.select("block", F.inline(F.arrays_zip("pair", "times")))
     counts = linked.groupBy("pair").agg(F.sum("times").alias("n")).where("n > 0")
     # A token of B has at most as many pairs as A has tokens.

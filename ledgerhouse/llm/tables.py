@@ -21,14 +21,16 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def saved(rows: DataFrame, label: str) -> DataFrame:
+def saved(rows: DataFrame, label: str, at_once: int | None = None) -> DataFrame:
     """``rows`` written to the shared folder and read back.
 
     This cuts the lineage: what follows is computed from files every executor
-    can read, so a lost executor costs its running tasks only.
+    can read, so a lost executor costs its running tasks only. Tasks write and read thousands
+    of rows at once; for rows of megabytes, ``at_once`` tells how many fit in memory.
     """
     path, _ = run_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    limits = {"parquet.block.row.count.limit": at_once} if at_once else {}
+    rows.write.options(**limits).parquet(path)
     if (written := _written.get()) is not None:
         written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

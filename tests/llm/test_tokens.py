@@ -6,14 +6,18 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerhouse.llm import alignment, importance
 from ledgerhouse.llm.encoding import Encoder, byte_alphabet, tokenizer_file
+from ledgerhouse.llm.tables import saved_folders
 from ledgerhouse.llm.token_files import Ascending, TokenFile, _place, read_token_files, write_token_files
 
 DOCS = "doc_id bigint, text string, rank string, start bigint, block bigint"
@@ -177,3 +181,14 @@ def test_resampling(spark, docs):
     assert [(r.doc_id, r.score) for r in ranked] == [(r[0], r[4]) for r in drawn[: len(drawn) // 2]]
     assert {r.weight for r in importance.resampled(docs, target.limit(0)).collect()} != {None}
     assert importance.resampled(docs.limit(0), target).collect() == []
+
+
+def test_tasks_hold_few_blocks_of_aligned_texts_at_once(spark):
+    # Each text fills more than half a block.
+    docs = spark.range(20).coalesce(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 120_000).alias("text"))
+    with saved_folders() as folders:
+        aligned = alignment.aligned_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    files = [pq.ParquetFile(path).metadata for path in Path(next(f for f in folders if "aligned_blocks" in f)).glob("*.parquet")]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert sum(groups) == 20 and max(groups) <= 8
+    assert aligned.where("n_a >= 120000").count() == 20
