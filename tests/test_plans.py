@@ -5,7 +5,7 @@ import re
 from contextlib import redirect_stdout
 
 from ledgerhouse import jobs
-from ledgerhouse.operators import mart
+from ledgerhouse.operators import mart, vault
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.sources import tables
 
@@ -59,3 +59,25 @@ def test_stored_mart_read_skips_staged_transactions(spark, small_dir, scratch_di
     assert "plan_store_dwh.daily_currency_aggregates" in plan
     expected = sorted(map(tuple, mart.global_metrics(wh.transactions(), wh.currencies()).collect()), key=str)
     assert sorted(map(tuple, store.read(wh.currencies()).collect()), key=str) == expected
+
+
+def test_links_and_details_are_shuffled_once_by_bucket(spark, small_dir, scratch_dir):
+    wh = Warehouse(spark, scratch_dir, name="plan_vault", buckets=4).create()
+    payments = tables.payments(spark, small_dir)
+    link = vault.link_transaction_rows(
+        payments, wh.vault("h_accounts"), wh.vault("h_currency"), wh.vault("l_transactions"), buckets=4
+    )
+    details = vault.sat_transaction_rows(payments, wh.vault("s_transaction_details"), buckets=4)
+    for rows, key in ((link, "operation_id"), (details, "hk_transaction_hashdiff")):
+        plan = _plan(rows)
+        assert len(re.findall(rf"Arguments: hashpartitioning\({key}#\d+L?, 4\)", plan)) == 1
+        # The others are those of rows without an operation id.
+        assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) <= 3
+
+
+def test_vault_files_hold_one_bucket_each(spark, small_dir, scratch_dir):
+    wh = Warehouse(spark, scratch_dir, name="bucket_files", buckets=4).create()
+    wh.load_vault(transactions=tables.payments(spark, small_dir), currencies=tables.rates(spark, small_dir))
+    for table in ("l_transactions", "s_transaction_details"):
+        known = wh.vault(table).where("operation_id is not null")
+        assert known.selectExpr("_metadata.file_name").distinct().count() <= 4
