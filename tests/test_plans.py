@@ -68,7 +68,7 @@ def test_links_and_details_are_shuffled_once_by_bucket(spark, small_dir, scratch
         payments, wh.vault("h_accounts"), wh.vault("h_currency"), wh.vault("l_transactions"), buckets=4
     )
     details = vault.sat_transaction_rows(payments, wh.vault("s_transaction_details"), buckets=4)
-    for rows, key in ((link, "operation_id"), (details, "hk_transaction_hashdiff")):
+    for rows, key in ((link, "operation_id"), (details, "operation_id")):
         plan = _plan(rows)
         assert len(re.findall(rf"Arguments: hashpartitioning\({key}#\d+L?, 4\)", plan)) == 1
         # The others are those of rows without an operation id.
