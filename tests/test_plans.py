@@ -6,7 +6,9 @@ from contextlib import redirect_stdout
 
 from ledgerhouse import jobs
 from ledgerhouse.operators import mart, vault
+from ledgerhouse.operators.turnover import current_operations
 from ledgerhouse.plans.warehouse import Warehouse
+from ledgerhouse.session import session_conf
 from ledgerhouse.sources import tables
 
 
@@ -81,3 +83,13 @@ def test_vault_files_hold_one_bucket_each(spark, small_dir, scratch_dir):
     for table in ("l_transactions", "s_transaction_details"):
         known = wh.vault(table).where("operation_id is not null")
         assert known.selectExpr("_metadata.file_name").distinct().count() <= 4
+
+
+def test_operations_and_details_meet_where_they_are_stored(spark, small_dir, scratch_dir):
+    wh = Warehouse(spark, scratch_dir, name="plan_operations", buckets=4).create()
+    wh.load_vault(transactions=tables.payments(spark, small_dir), currencies=tables.rates(spark, small_dir))
+    names = ("l_transactions", "s_transaction_details", "h_accounts", "h_currency")
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = _plan(current_operations(*[wh.vault(name) for name in names]))
+    # Only operations with several link rows are shuffled by their id, to choose one.
+    assert len(re.findall(r"Arguments: hashpartitioning\(operation_id#", plan)) <= 1
