@@ -8,6 +8,7 @@ from itertools import pairwise, permutations
 import pytest
 
 from ledgerhouse import jobs
+from ledgerhouse.operators import patterns
 from ledgerhouse.operators.cross_rates import cross_rates
 from ledgerhouse.operators.patterns import double_payments, returning_money
 from ledgerhouse.operators.turnover import status_counts
@@ -142,3 +143,18 @@ def test_rates_through_other_currencies(spark):
     assert first.keys() == want.keys() and len(got) == len(want) + 2
     for pair, (codes, rate) in want.items():
         assert first[pair][0] == codes and first[pair][1] == pytest.approx(rate)
+
+
+def _operations(spark, rows):
+    """Completed operations made up for the test: id, sender, receiver, time."""
+    rows = [(i, a, b, "840", "done", 5, dt.datetime.fromisoformat(t)) for i, a, b, t in rows]
+    kinds = "operation_id string, account_id_from string, account_id_to string, currency_code string, status string, amount long, transaction_dt timestamp_ntz"
+    return spark.createDataFrame(rows, kinds)
+
+
+def test_transfers_are_paired_without_their_texts(spark, monkeypatch):
+    kept, store = {}, patterns.stored
+    monkeypatch.setattr(patterns, "stored", lambda rows, label: kept.setdefault(label, store(rows, label)))
+    operations = _operations(spark, [("p", "1", "2", "2022-10-01T23:00"), ("q", "2", "1", "2022-10-02T23:00")])
+    assert [r.operation_ids for r in returning_money(operations).collect()] == [["p", "q"]]
+    assert "string" not in dict(kept["transfer_pairs"].dtypes).values()
