@@ -158,3 +158,10 @@ def test_transfers_are_paired_without_their_texts(spark, monkeypatch):
     operations = _operations(spark, [("p", "1", "2", "2022-10-01T23:00"), ("q", "2", "1", "2022-10-02T23:00")])
     assert [r.operation_ids for r in returning_money(operations).collect()] == [["p", "q"]]
     assert "string" not in dict(kept["transfer_pairs"].dtypes).values()
+
+
+def test_double_payments_meet_in_one_shuffle(spark):
+    times = ["2022-10-01T23:55", "2022-10-02T00:05", "2022-10-02T00:05", "2022-10-02T00:15:01"]
+    doubles = double_payments(_operations(spark, [(str(i), "1", "2", t) for i, t in enumerate(times)]))
+    assert sorted((r.first_operation_id, r.second_operation_id) for r in doubles.collect()) == [("0", "1"), ("0", "2"), ("1", "2")]
+    assert "Join" not in doubles._jdf.queryExecution().optimizedPlan().toString()
