@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.vault import dealt_operations
 from ledgerhouse.schemas import SYSTEM_ACCOUNT, TRANSACTION_COLUMNS, VARCHAR_LIMITS
 
 CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
@@ -194,21 +195,41 @@ def audit_foreign_keys(
     return result
 
 
-def unmatched_details(s_transaction_details: DataFrame, transactions: DataFrame) -> DataFrame:
+def unmatched_details(s_transaction_details: DataFrame, transactions: DataFrame, buckets: int | None = None) -> DataFrame:
     """Transaction details that only the satellite or only staging holds, each once.
 
     ``found_in`` is 'vault' for details that a later version of their file took
     back, and 'staging' for corrections that the satellite ignored because it
     held their operation and status already. Staged rows of unknown senders and
     of the system account never reach the satellite and are left out.
+
+    With the satellite's number of ``buckets``, staged rows are dealt out like it and meet its
+    rows where those are stored. Rows without an operation id are compared apart.
     """
-    details = ["operation_id", "status", "transaction_type", "amount", "country", "transaction_dt"]
+    payload = ["status", "transaction_type", "amount", "country", "transaction_dt"]
+    details = ["operation_id", *payload]
     sender = F.col("account_number_from")
-    counted = transactions.where(sender.isNotNull() & (sender != SYSTEM_ACCOUNT))
-    stored = s_transaction_details.select(*details, F.lit("vault").alias("found_in"))
-    places = stored.unionByName(counted.select(*details, F.lit("staging").alias("found_in"))).groupBy(*details)
-    return (
-        places.agg(F.min("found_in").alias("found_in"), F.max("found_in").alias("_other"))
-        .where(F.col("found_in") == F.col("_other"))
-        .drop("_other")
+    counted = transactions.where(sender.isNotNull() & (sender != SYSTEM_ACCOUNT)).select(*details)
+    stored = s_transaction_details.select(*details)
+
+    staged = dealt_operations(counted, buckets).distinct().select(*[F.col(c).alias(f"_{c}") for c in details])
+    # One distinct payload of two, NULLs alike; as a plain comparison it would become part of the join key.
+    payloads = F.array(F.struct(*payload), F.struct(*[F.col(f"_{c}").alias(c) for c in payload]))
+    same = (F.col("operation_id") == F.col("_operation_id")) & (F.size(F.array_distinct(payloads)) == 1)
+    in_vault = F.col("operation_id").isNotNull()
+    known = (
+        stored.where(in_vault)
+        .distinct()
+        .join(staged, same, "full_outer")
+        .where(F.col("operation_id").isNull() | F.col("_operation_id").isNull())
+        .select(
+            *[F.when(in_vault, F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in details],
+            F.when(in_vault, "vault").otherwise("staging").alias("found_in"),
+        )
+    )
+    no_id = F.col("operation_id").isNull()
+    places = stored.where(no_id).withColumn("found_in", F.lit("vault")).unionByName(
+        counted.where(no_id).withColumn("found_in", F.lit("staging"))
     )
+    unknown = places.groupBy(*details).agg(F.min("found_in").alias("found_in"), F.max("found_in").alias("_other"))
+    return known.unionByName(unknown.where(F.col("found_in") == F.col("_other")).drop("_other"))

@@ -6,7 +6,9 @@ from contextlib import redirect_stdout
 
 from ledgerhouse import jobs
 from ledgerhouse.operators import mart, vault
+from ledgerhouse.operators.quality import unmatched_details
 from ledgerhouse.operators.turnover import current_operations
+from ledgerhouse.plans import warehouse
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import session_conf
 from ledgerhouse.sources import tables
@@ -93,3 +95,25 @@ def test_operations_and_details_meet_where_they_are_stored(spark, small_dir, scr
         plan = _plan(current_operations(*[wh.vault(name) for name in names]))
     # Only operations with several link rows are shuffled by their id, to choose one.
     assert len(re.findall(r"Arguments: hashpartitioning\(operation_id#", plan)) <= 1
+
+
+def test_staged_details_go_to_the_stored_ones(spark, small_dir, scratch_dir):
+    wh = Warehouse(spark, scratch_dir, name="plan_unmatched", buckets=4).create()
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = _plan(unmatched_details(wh.vault("s_transaction_details"), tables.payments(spark, small_dir), 4))
+    # One shuffle of staged rows; the other is that of rows without an operation id, on both sides.
+    assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 2
+
+
+def test_files_stored_together_are_staged_without_a_shuffle(spark, small_dir, scratch_dir, monkeypatch):
+    payments = tables.payments(spark, small_dir).coalesce(1)
+    scattered = payments.repartition(8, "operation_id")
+    monkeypatch.setattr(warehouse, "ROWS_WORTH_A_FILE", 20)
+    assert warehouse.lie_together(payments, "src_file") and not warehouse.lie_together(scattered, "src_file", "transaction_dt")
+    plans = []
+    wh = Warehouse(spark, scratch_dir, name="plan_staging", buckets=4).create()
+    monkeypatch.setattr(wh, "_stage", lambda rows, table, files: plans.append(_plan(rows)))
+    wh.stage_transactions(payments)
+    monkeypatch.setattr(warehouse, "ROWS_WORTH_A_FILE", 20_000)
+    wh.stage_transactions(payments)
+    assert ["REBALANCE" in plan for plan in plans] == [False, True]
