@@ -4,6 +4,8 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pytest
+
 from ledgerhouse import jobs
 from ledgerhouse.operators import mart, vault
 from ledgerhouse.operators.quality import unmatched_details
@@ -117,3 +119,11 @@ def test_files_stored_together_are_staged_without_a_shuffle(spark, small_dir, sc
     monkeypatch.setattr(warehouse, "ROWS_WORTH_A_FILE", 20_000)
     wh.stage_transactions(payments)
     assert ["REBALANCE" in plan for plan in plans] == [False, True]
+
+
+@pytest.mark.parametrize("job", [jobs.likely_double_payments])
+def test_accounts_are_looked_up_for_results_only(spark, small_dir, job):
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = _plan(job(spark, small_dir))
+    # Sender and receiver of the few operations with several link rows; all others go by their hub keys.
+    assert len(re.findall(r"Arguments: hashpartitioning\(cast\(\w+#\d+L? as string\)", plan)) == 2
