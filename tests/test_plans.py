@@ -121,7 +121,7 @@ def test_files_stored_together_are_staged_without_a_shuffle(spark, small_dir, sc
     assert ["REBALANCE" in plan for plan in plans] == [False, True]
 
 
-@pytest.mark.parametrize("job", [jobs.likely_double_payments, jobs.account_turnover])
+@pytest.mark.parametrize("job", [jobs.likely_double_payments, jobs.account_turnover, jobs.settled_turnover])
 def test_accounts_are_looked_up_for_results_only(spark, small_dir, job):
     with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = _plan(job(spark, small_dir))
