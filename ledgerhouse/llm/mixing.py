@@ -83,9 +83,14 @@ def with_copies(
 
 
 def mixed(docs: DataFrame, **options: object) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as :func:`with_copies` takes it."""
+    """The mix itself: each row of ``docs`` as often as :func:`with_copies` takes it.
+
+    Every task gives long and short texts in turn. In order of size, Parquet would plan its pages
+    by the short ones and keep pages of tens of megabytes in memory, in writing and in reading.
+    """
     taken = with_copies(counted(docs), **options).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    copies = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return copies.sortWithinPartitions(F.xxhash64("doc_id", "_copy")).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,11 +26,12 @@ def saved(rows: DataFrame, label: str, at_once: int | None = None) -> DataFrame:
 
     This cuts the lineage: what follows is computed from files every executor
     can read, so a lost executor costs its running tasks only. Tasks write and read thousands
-    of rows at once; for rows of megabytes, ``at_once`` tells how many fit in memory.
+    of rows at once; for rows of megabytes, ``at_once`` tells how many fit in memory. Pages are
+    measured as they fill, not estimated from earlier rows: after short texts come long ones.
     """
     path, _ = run_folder(rows.sparkSession, label)
     limits = {"parquet.block.row.count.limit": at_once} if at_once else {}
-    rows.write.options(**limits).parquet(path)
+    rows.write.options(**limits, **{"parquet.page.size.check.estimate": "false"}).parquet(path)
     if (written := _written.get()) is not None:
         written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -39,6 +39,14 @@ def test_mix_meets_targets_and_limits(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mix_gives_long_and_short_texts_in_turn(spark):
+    docs = spark.createDataFrame([(i, "w " * (500 if i % 10 == 0 else 5), "a") for i in range(3000)], "doc_id long, text string, source string")
+    tasks = mixing.mixed(docs).select(F.length("text")).rdd.glom().collect()
+    for lengths in ([r[0] for r in task] for task in tasks):
+        half = len(lengths) // 2
+        assert sum(lengths[:half]) > 0.5 * sum(lengths[half:])
+
+
 def test_quality_on_labelled_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = read_corpus(spark, folder, "documents")
