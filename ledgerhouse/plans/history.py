@@ -45,8 +45,9 @@ class DetailHistory:
         return stored(self.staged(among("src_file", files)), "details_of_files")
 
     def _note(self, rows: DataFrame, moment: int, held: bool) -> None:
+        """Append an event for each of ``rows`` from the tasks that hold them: a day may be too large for one task."""
         events = rows.select(*DETAILS, F.lit(moment).alias("moment"), F.lit(held).alias("held"), "transaction_date")
-        self.warehouse.write_table(events.repartition("transaction_date"), self.table, overwrite=False)
+        self.warehouse.write_table(events, self.table, overwrite=False)
 
     def start(self, moment: int) -> None:
         """Note everything that staging holds."""

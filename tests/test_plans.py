@@ -11,6 +11,7 @@ from ledgerhouse.operators import mart, vault
 from ledgerhouse.operators.quality import unmatched_details
 from ledgerhouse.operators.turnover import current_operations
 from ledgerhouse.plans import warehouse
+from ledgerhouse.plans.history import DetailHistory
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import session_conf
 from ledgerhouse.sources import tables
@@ -127,3 +128,14 @@ def test_accounts_are_looked_up_for_results_only(spark, small_dir, job):
         plan = _plan(job(spark, small_dir))
     # Sender and receiver of the few operations with several link rows; all others go by their hub keys.
     assert len(re.findall(r"Arguments: hashpartitioning\(cast\(\w+#\d+L? as string\)", plan)) == 2
+
+
+def test_details_of_one_day_are_noted_by_several_tasks(spark, small_dir, scratch_dir):
+    wh = Warehouse(spark, scratch_dir, name="plan_history", buckets=4).create()
+    wh.stage_transactions(tables.payments(spark, small_dir).where("to_date(transaction_dt) = '2022-10-05'"))
+    history = DetailHistory(wh)
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        history.start(0)
+    events = spark.table(history.table)
+    assert len(events.inputFiles()) > 1
+    assert events.count() == history.periods().count() > 0
